@@ -56,41 +56,13 @@ def apply_regex_rules(c: Column, rule_list) -> Column:
     return reduce(lambda acc, rule: F.regexp_replace(acc, rule[0], rule[1]), rule_list, c)
 
 
-def required_literal(pattern: str) -> str:
-    """A substring every match of ``pattern`` must contain ('' when none is evident).
-
-    Used to skip a regular expression for values that cannot match; it never
-    changes a result, since a value without the literal has no match.
-    """
-    import re
-    group = re.search(r"\(([A-Z|]+)\)", pattern)
-    if group and "|" in group.group(1):
-        alts = group.group(1).split("|")
-        shortest = min(alts, key=len)
-        for size in range(len(shortest), 0, -1):
-            for start in range(len(shortest) - size + 1):
-                piece = shortest[start:start + size]
-                if all(piece in a for a in alts):
-                    return piece
-        return ""
-    bare = re.sub(r"\[^]*\]|\\[a-zA-Z]|\(|\)|[*+?$^]", " ", pattern)
-    runs = re.findall(r"[A-Z]+", bare)
-    return max(runs, key=len) if runs else ""
-
-
 def rules_on_frame(df, src: str, out: str, rule_list):
-    """Apply regex rules in order to column ``src`` into ``out``, one projection per rule.
+    """Apply regex rules in order to column ``src`` into ``out`` as one nested expression.
 
-    Each rule runs only on values holding its required literal, so most
-    values skip most rules without being decoded for the regex engine.
+    Each rule reads the previous result exactly once, so the expression grows
+    linearly with the rule list wherever the optimizer copies it.
     """
-    df = df.withColumn(out, F.col(src))
-    for pattern, replacement in rule_list:
-        cur = F.col(out)
-        literal = required_literal(pattern)
-        rewritten = F.regexp_replace(cur, pattern, replacement)
-        df = df.withColumn(out, F.when(cur.contains(literal), rewritten).otherwise(cur) if literal else rewritten)
-    return df
+    return df.withColumn(out, apply_regex_rules(F.col(src), rule_list))
 
 
 def standardize_address(c: Column, rule_list=R.ADDRESS_RULES_BASELINE) -> Column:

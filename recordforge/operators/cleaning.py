@@ -59,16 +59,16 @@ def clean_entity(df: DataFrame) -> DataFrame:
     return staged.withColumn("CLEAN_ENTITY", X.brand_pattern(F.col("_branded"))).drop("_stripped", "_branded")
 
 
-def cleaned_rows(conformed: DataFrame) -> DataFrame:
-    """Baseline cleaned snapshot rows: basic cleaning, CLEAN_ADDRESS and CLEAN_ENTITY."""
+def cleaned_rows(conformed: DataFrame, keep=()) -> DataFrame:
+    """Baseline cleaned snapshot rows: basic cleaning, CLEAN_ADDRESS and CLEAN_ENTITY (plus ``keep`` columns)."""
     cleaned = clean_entity(standardize_address(basic_clean(conformed)))
-    return cleaned.select(*MATCH_COLUMNS, "CLEAN_ADDRESS", "CLEAN_ENTITY")
+    return cleaned.select(*MATCH_COLUMNS, "CLEAN_ADDRESS", "CLEAN_ENTITY", *keep)
 
 
-def clean_corrected(conformed_raw: DataFrame) -> DataFrame:
-    """Corrected profile over raw conformed rows (no sentinel rule applied yet)."""
+def clean_corrected(conformed_raw: DataFrame, keep=()) -> DataFrame:
+    """Corrected profile over raw conformed rows (no sentinel rule applied yet), plus ``keep`` columns."""
     base = conformed_raw.select(
-        "FILE_NAME", "ROW_NO",
+        "FILE_NAME", "ROW_NO", *keep,
         X.corrected_text(F.col("ENTITY")).alias("ENTITY"),
         X.corrected_text(F.col("ADDRESS")).alias("ADDRESS"),
         X.corrected_text(F.col("CITY")).alias("CITY"),
@@ -80,7 +80,7 @@ def clean_corrected(conformed_raw: DataFrame) -> DataFrame:
         "_branded", X.brand_prefix(F.col("_stripped"), X.R.BRAND_PREFIX_RULES_CORRECTED, whole_words=True))
     staged = staged.withColumn(
         "CLEAN_ENTITY", X.brand_pattern(F.col("_branded"), X.R.BRAND_PATTERN_RULES_CORRECTED, whole_words=True))
-    return staged.select(*MATCH_COLUMNS, "CLEAN_ADDRESS", "CLEAN_ENTITY")
+    return staged.select(*MATCH_COLUMNS, "CLEAN_ADDRESS", "CLEAN_ENTITY", *keep)
 
 
 def _present(df: DataFrame):
@@ -88,16 +88,16 @@ def _present(df: DataFrame):
             & F.col("CITY").isNotNull() & F.col("ZIPCODE").isNotNull())
 
 
-def match_projection(cleaned: DataFrame) -> DataFrame:
+def match_projection(cleaned: DataFrame, keep=()) -> DataFrame:
     """Present CLEAN_ENTITY and CLEAN_ADDRESS as ENTITY and ADDRESS."""
     return cleaned.select(
         "FILE_NAME", "ROW_NO", F.col("CLEAN_ENTITY").alias("ENTITY"), F.col("CLEAN_ADDRESS").alias("ADDRESS"),
-        "CITY", "ZIPCODE")
+        "CITY", "ZIPCODE", *keep)
 
 
-def complete_rows(cleaned: DataFrame) -> DataFrame:
+def complete_rows(cleaned: DataFrame, keep=()) -> DataFrame:
     """The match input: rows with all four cleaned fields present (empty strings count as present)."""
-    return match_projection(cleaned.filter(_present(cleaned)))
+    return match_projection(cleaned.filter(_present(cleaned)), keep)
 
 
 def incomplete_rows(cleaned: DataFrame) -> DataFrame:
