@@ -24,12 +24,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
     """Label every vertex ``id`` with the smallest id of its component.
 
     ``vertices`` has a BIGINT ``id`` column; ``edges`` has ``src`` and ``dst``
-    (direction and repeats do not matter). Returns ``id, label``.
+    (direction and repeats do not matter). Returns ``id, label``. Only
+    vertices that touch an edge take part in the rounds; every other vertex
+    is its own component and is labelled in one final join.
     """
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     both = lineage_cut(both, "cc_edges")
-    labels = lineage_cut(vertices.select("id").distinct().withColumn("label", F.col("id")), "cc_labels")
+    touched = both.select(F.col("src").alias("id")).distinct()
+    settled = _propagate(both, lineage_cut(touched.withColumn("label", F.col("id")), "cc_labels"), max_iter)
+    return vertices.select("id").distinct().join(settled, "id", "left").select(
+        "id", F.coalesce(F.col("label"), F.col("id")).alias("label"))
+
+
+def _propagate(both: DataFrame, labels: DataFrame, max_iter: int) -> DataFrame:
     for _ in range(max_iter):
         nbr = (both.join(labels.withColumnRenamed("id", "src"), "src")
                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nbr")))

@@ -1,8 +1,9 @@
 """Record linkage across and within sources.
 
 Records are identified by ``(FILE_NAME, ROW_NO)``. Pair generation never
-enumerates every pair of a block: records with identical values are first
-collapsed to one distinct value, and distinct values of a block are paired
+enumerates every pair of a large block: records with identical values are
+first collapsed to one distinct value; blocks with a handful of distinct
+values pair them directly, and the values of larger blocks are paired
 only when they share a token of their *prefix* under a global token order
 (prefix filtering, Chaudhuri et al., ICDE 2006; Bayardo et al., WWW 2007).
 A token is a character with its occurrence number, so token overlap is the
@@ -98,23 +99,35 @@ def _token_frequencies(values: DataFrame, col: str) -> dict:
     return {tok: i for i, (tok, _) in enumerate(ordered)}
 
 
-def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -> DataFrame:
+def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int, small_block: int = 16) -> DataFrame:
     """Pairs of distinct values of ``col`` within equal ``key_cols`` whose ordered score reaches ``threshold``.
 
-    ``values`` holds distinct (key, value) rows. Output: key columns, ``A`` <
-    ``B`` (the two values) and ``SCORE`` = gestalt score of A against B.
+    Output: key columns, ``A`` < ``B`` (the two values) and ``SCORE`` = gestalt
+    score of A against B. Blocks of at most ``small_block`` distinct values
+    pair their values directly (at most ``small_block``^2 / 2 pairs each);
+    larger blocks go through the exact prefix filter, so no large block is
+    ever expanded into all of its pairs.
     """
     key_cols = list(key_cols)
-    t = (threshold - 0.5) / 100.0
     distinct = values.select(*key_cols, col).filter(F.col(col).isNotNull()).distinct()
-    order = _token_frequencies(distinct.select(col).distinct(), col)
+    sized = distinct.join(distinct.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_k")), key_cols)
+    small = sized.filter(F.col("_k") <= small_block).drop("_k")
+    large = sized.filter(F.col("_k") > small_block).drop("_k")
+
+    left = small.select(*key_cols, F.col(col).alias("A"))
+    right = small.select(*key_cols, F.col(col).alias("B"))
+    direct = left.join(right, key_cols).filter(F.col("A") < F.col("B"))
+
+    t = (threshold - 0.5) / 100.0
+    order = _token_frequencies(large.select(col).distinct(), col)
     prefix_udf = F.pandas_udf(_prefix_tokens_fn(order, t), T.ArrayType(T.StringType()))
-    tokens = distinct.select(*key_cols, col, F.explode(prefix_udf(F.col(col))).alias("_tok"))
-    left = tokens.select(*key_cols, F.col(col).alias("A"), "_tok")
-    right = tokens.select(*key_cols, F.col(col).alias("B"), "_tok")
-    cands = (left.join(right, key_cols + ["_tok"], "inner").filter(F.col("A") < F.col("B"))
-             .select(*key_cols, "A", "B").distinct()
-             .filter(length_compatible(F.length("A"), F.length("B"), threshold)))
+    tokens = large.select(*key_cols, col, F.explode(prefix_udf(F.col(col))).alias("_tok"))
+    tl = tokens.select(*key_cols, F.col(col).alias("A"), "_tok")
+    tr = tokens.select(*key_cols, F.col(col).alias("B"), "_tok")
+    filtered = (tl.join(tr, key_cols + ["_tok"]).filter(F.col("A") < F.col("B"))
+                .select(*key_cols, "A", "B").distinct())
+
+    cands = direct.unionByName(filtered).filter(length_compatible(F.length("A"), F.length("B"), threshold))
     scored = cands.withColumn("SCORE", score(F.col("A"), F.col("B")))
     return scored.filter(F.col("SCORE") >= threshold)
 

@@ -99,9 +99,20 @@ def union_sources(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    Small feeds arrive as a few unsplittable files; the cleaning stage is CPU
+    bound, so it pays to shuffle them round-robin once. A large scan already
+    has at least one split per core and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def ingest_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SOURCES, sentinels: bool = True) -> DataFrame:
     """Read every source, conform it and stack them; one row per feed row."""
-    return union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs])
+    return spread(union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs]))
 
 
 def ingest_csv_sources(spark: SparkSession, paths_by_spec) -> DataFrame:
