@@ -24,7 +24,11 @@ def _expand(text: str) -> str:
 
 
 def query_sql(name: str) -> str:
-    return _expand((SQL_DIR / f"{name}.sql").read_text())
+    """The query's SQL with shared views included; a file marked ``-- recursive`` gets WITH RECURSIVE."""
+    text = _expand((SQL_DIR / f"{name}.sql").read_text())
+    if text.startswith("-- recursive"):
+        text = text.replace("WITH ", "WITH RECURSIVE ", 1)
+    return text
 
 
 def all_queries() -> dict[str, str]:
