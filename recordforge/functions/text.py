@@ -7,6 +7,7 @@ codegen and runs as one narrow projection over the scan. Nulls propagate.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -65,9 +66,74 @@ def rules_on_frame(df, src: str, out: str, rule_list):
     return df.withColumn(out, apply_regex_rules(F.col(src), rule_list))
 
 
+def address_on_frame(df, src: str, out: str, rule_list):
+    """Add ``out``: ``src`` rewritten by the address rules (see :func:`standardize_address`)."""
+    return df.withColumn(out, standardize_address(F.col(src), rule_list))
+
+
+_WORD_RULE = re.compile(r"^\\b(?:\(([A-Z|]+)\)|([A-Z]+))\\b$")
+_PLAIN_TEXT = r"^[A-Za-z0-9 ]*$"
+
+
+def _token_rule(pattern: str, replacement: str):
+    """The whole words a rule replaces when it is a literal whole-word rule, else None."""
+    m = _WORD_RULE.match(pattern)
+    if not m or "$" in replacement:
+        return None
+    return (m.group(1) or m.group(2)).split("|")
+
+
+def compile_rules(rule_list):
+    """Group consecutive literal whole-word rules into single token-lookup steps.
+
+    On text made of ASCII letters, digits and spaces a word boundary falls only
+    at a space or an end, so a whole-word rule is a lookup on space-separated
+    tokens. Consecutive such rules merge into one lookup as long as no rule
+    matches a word an earlier rule of the group produces (then the order
+    inside the group cannot matter); every other rule stays a regex step.
+    """
+    steps, current, produced = [], {}, set()
+    for pattern, replacement in rule_list:
+        words = _token_rule(pattern, replacement)
+        if words is not None and not (set(words) & produced):
+            for w in words:
+                current.setdefault(w, replacement)
+            produced |= set(replacement.split(" "))
+            continue
+        if current:
+            steps.append(("tokens", dict(current)))
+            current, produced = {}, set()
+        if words is not None:
+            for w in words:
+                current.setdefault(w, replacement)
+            produced |= set(replacement.split(" "))
+        else:
+            steps.append(("regex", pattern, replacement))
+    if current:
+        steps.append(("tokens", dict(current)))
+    return steps
+
+
+def _token_lookup(c: Column, table: dict) -> Column:
+    lookup = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
+    return F.array_join(F.transform(F.split(c, " "), lambda w: F.coalesce(F.try_element_at(lookup, w), w)), " ")
+
+
+def apply_compiled(c: Column, steps) -> Column:
+    for step in steps:
+        c = _token_lookup(c, step[1]) if step[0] == "tokens" else F.regexp_replace(c, step[1], step[2])
+    return c
+
+
 def standardize_address(c: Column, rule_list=R.ADDRESS_RULES_BASELINE) -> Column:
-    """Spell out street types, boulevards, highways, directions and other abbreviations."""
-    return apply_regex_rules(c, rule_list)
+    """Spell out street types, boulevards, highways, directions and other abbreviations.
+
+    Values of plain letters, digits and spaces (all cleaned values) take the
+    compiled form with token lookups; any other value runs every regex rule.
+    Both give the same result on plain values.
+    """
+    fast = apply_compiled(c, compile_rules(rule_list))
+    return F.when(c.rlike(_PLAIN_TEXT), fast).otherwise(apply_regex_rules(c, rule_list))
 
 
 def glued_inc(c: Column) -> Column:

@@ -39,7 +39,7 @@ def basic_clean(df: DataFrame) -> DataFrame:
 
 def standardize_address(df: DataFrame, rule_list=X.R.ADDRESS_RULES_BASELINE) -> DataFrame:
     """Add CLEAN_ADDRESS: ADDRESS rewritten by the ordered address rules."""
-    return X.rules_on_frame(df, "ADDRESS", "CLEAN_ADDRESS", rule_list)
+    return X.address_on_frame(df, "ADDRESS", "CLEAN_ADDRESS", rule_list)
 
 
 def strip_legal_suffix(df: DataFrame, out: str = "STRIPPED_ENTITY") -> DataFrame:
