@@ -51,8 +51,11 @@ def score(a: Column, b: Column) -> Column:
 
 
 def ordered_score(a: Column, b: Column) -> Column:
-    """Gestalt score with the alphabetically earlier value first, so it is symmetric."""
-    return _score_udf(F.least(a, b), F.greatest(a, b))
+    """Gestalt score with the alphabetically earlier value first, so it is symmetric; 0 when either is null.
+
+    ``least`` and ``greatest`` skip nulls, so the null case is decided first.
+    """
+    return F.when(a.isNull() | b.isNull(), F.lit(0)).otherwise(_score_udf(F.least(a, b), F.greatest(a, b)))
 
 
 def min_matched_for(threshold: float):
