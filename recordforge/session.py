@@ -1,11 +1,12 @@
 """Session helpers: a configured local session, shared work folders and lineage cuts.
 
 Intermediate tables go under the shared folder the cluster names in
-``spark.checkpoint.dir``; the library never invents a machine-local folder.
+``spark.checkpoint.dir``; on a cluster the library never invents a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,20 @@ def build_session(master: str = "local[*]", app_name: str = "recordforge", shuff
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is configured."""
+    """The shared checkpoint folder of the session.
+
+    A local session without one gets a temporary folder; on a cluster a missing setting is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        # One process does all the work here, so its own temporary folder is shared by definition.
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="recordforge-"))
+        return spark.conf.get("spark.checkpoint.dir")
     raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for intermediate tables")
 
 
@@ -60,6 +68,24 @@ def lineage_cut(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """Intermediate tables of one run, in a fresh shared folder; each can be dropped once no later step reads it."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = run_dir(spark, name)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` and read it back."""
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this run wrote with ``keep``."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
