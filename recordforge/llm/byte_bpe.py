@@ -28,7 +28,8 @@ from recordforge.llm.words import slices
 
 NEVER = np.int32(2**31 - 1)
 WIDTHS = (4, 8, 16, 32, 64, 128)
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
+DECODED_IDS = 1 << 18  # tokens decoded at a time
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -207,11 +208,6 @@ class _PieceCache:
         return gather(self.flat, self.offsets, which)
 
 
-def _ends_at(ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Offsets of runs of ``counts`` elements, given where each element ends."""
-    return np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
-
-
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row; null and empty texts have none.
 
@@ -229,7 +225,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
                 found = [pattern.findall(t.decode()) for t in run]
                 tokens, ends = cache.encode([p for pieces in found for p in pieces])
                 flat.append(tokens)
-                sizes.append(np.diff(_ends_at(ends, np.array([len(pieces) for pieces in found]))))
+                bounds = np.cumsum([0, *map(len, found)])
+                sizes.append(np.diff(np.concatenate(([0], ends))[bounds]))
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(flat)))
 
     return docs.withColumn(ids, encoded(F.col(text)))
@@ -243,10 +240,18 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
     def joined(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(data)
         for batch in lists:
-            counts = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            text, ends = vocabulary.decode(batch.flatten().to_numpy(zero_copy_only=False))
-            offsets = pa.array(_ends_at(ends, counts), pa.int64())
-            yield pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, offsets.buffers()[1], pa.py_buffer(text)]).cast(pa.binary())
+            out, first = [], 0
+            counts = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            while first < len(batch):
+                done = counts[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(counts, done + DECODED_IDS, side="right")))
+                rows = batch.slice(first, last - first)
+                text, ends = vocabulary.decode(rows.flatten().to_numpy(zero_copy_only=False))
+                bounds = np.concatenate(([0], ends))[np.concatenate(([0], counts[first:last] - done))]
+                whole = text.tobytes()
+                out += [whole[a:b] for a, b in zip(bounds, bounds[1:])]
+                first = last
+            yield pa.array(out, pa.binary())
 
     return rows.withColumn(decoded, joined(F.col(ids)))
 
