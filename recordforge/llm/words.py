@@ -22,6 +22,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _FOLD = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(WHITE_SPACE)] = False
+#: Bytes of words if ASCII punctuation separates them like white space does.
+NO_PUNCTUATION = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _CODES = np.random.default_rng(20240607).integers(1, 1 << 63, size=256, dtype=np.uint64)
 
 
@@ -42,17 +44,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start offset and hash of every word of ``data``, in order."""
+def word_hashes(data: bytes, is_letter: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start offset and hash of every run of bytes in ``is_letter``, in order."""
     buf = np.frombuffer(data.translate(_FOLD), dtype=np.uint8)
     starts, hashes, at = [], [], 0
     while at < len(buf):
         part = buf[at:at + WINDOW]
-        is_word = _IS_WORD[part]
+        is_word = is_letter[part]
         if at + len(part) < len(buf) and is_word[-1]:
             gaps = np.flatnonzero(~is_word)
             if not len(gaps):  # a word longer than the window
-                end = _word_end(buf, at)
+                end = _word_end(buf, at, is_letter)
                 starts.append(np.array([at]))
                 hashes.append(np.array([_long_hash(buf[at:end])], dtype=np.uint64))
                 at = end
@@ -69,9 +71,9 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), mix(np.concatenate(hashes))
 
 
-def _word_end(buf: np.ndarray, at: int) -> int:
+def _word_end(buf: np.ndarray, at: int, is_letter: np.ndarray) -> int:
     while at < len(buf):
-        gaps = np.flatnonzero(~_IS_WORD[buf[at:at + WINDOW]])
+        gaps = np.flatnonzero(~is_letter[buf[at:at + WINDOW]])
         if len(gaps):
             return at + int(gaps[0])
         at += WINDOW
@@ -100,9 +102,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, lis
         yield first, run
 
 
-def text_words(run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def text_words(run: list[bytes], is_letter: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of several texts in order, and the offset of each text's first word (one more at the end)."""
-    starts, hashes = word_hashes(b"\n".join(run))
+    starts, hashes = word_hashes(b"\n".join(run), is_letter)
     sizes = np.fromiter(map(len, run), dtype=np.int64, count=len(run))
     return hashes, np.concatenate(([0], np.searchsorted(starts, np.cumsum(sizes + 1))))
 
