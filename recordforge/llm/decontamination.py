@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordforge.llm.bloom import bloom_filter, may_contain
 from recordforge.llm.words import NO_PUNCTUATION, mix, slices, text_words
 from recordforge.session import Workspace
 
 MASKS = ("11101011011", "11011100111", "11110001111")
 MARGIN = 24  # words kept on either side of hits
-FILTER_BITS = 24
 _ODD = np.random.default_rng(77).integers(1, 1 << 62, size=(len(MASKS), 16), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -36,12 +36,6 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield at, mix(total)
 
 
-def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two filter bits of a hash."""
-    low = np.uint64((1 << FILTER_BITS) - 1)
-    return (hashes & low).astype(np.int64), ((hashes >> np.uint64(32)) & low).astype(np.int64)
-
-
 def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     """``item``, its ``words``, and its ``seeds`` with their offsets. Texts shorter than a mask have none."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,34 +53,17 @@ def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     return items.select(key, text).mapInArrow(hashed, f"item {kind}, words array<long>, seeds array<struct<hash:long,at:int>>")
 
 
-def _filter(hashes: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size over the benchmark's hashes.
-
-    2^24 bits whatever the benchmark's size: a larger benchmark lets more chance
-    hits through to the join, but none of its own are lost.
-    """
-    low = (1 << FILTER_BITS) - 1
-    place = F.explode(F.array(F.col("hash").bitwiseAND(low), F.shiftrightunsigned("hash", 32).bitwiseAND(low)))
-    words = (hashes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))).collect()
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    bits[[r["word"] for r in words]] = [r["bits"] for r in words]
-    return bits
-
-
 def _stretches(docs: DataFrame, bits: np.ndarray, key: str, text: str) -> DataFrame:
     """Runs of words around possible hits: ``key``, ``start`` (index of the first word), ``words``, ``hits``."""
     hit_kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = np.int64(1)
         for batch in batches:
             for first, run in slices(batch[1]):
                 words, bounds = text_words(run, NO_PUNCTUATION)
                 hits = []
                 for at, hashes in seeds(words, bounds):
-                    a, b = _places(hashes)
-                    kept = (bits[a >> 6] >> (a & 63) & bits[b >> 6] >> (b & 63) & one).astype(bool)
+                    kept = may_contain(bits, hashes)
                     hits.append((at[kept], hashes[kept]))
                 at, hashes = map(np.concatenate, zip(*hits))
                 order = np.argsort(at, kind="stable")
@@ -138,7 +115,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 12, key: str
     work = Workspace(docs.sparkSession, "leaks")
     items = work.keep(benchmark_seeds(benchmark, item_key, item_text).withColumn("item_row", F.monotonically_increasing_id()), "items")
     hashes = items.select("item_row", F.inline("seeds")).select("item_row", "hash", F.col("at").alias("item_at"))
-    found = _stretches(docs, _filter(hashes), key, text).withColumn("stretch", F.monotonically_increasing_id())
+    found = _stretches(docs, bloom_filter(hashes, "hash"), key, text).withColumn("stretch", F.monotonically_increasing_id())
     found = work.keep(found, "stretches")
     lines = (found.select("stretch", F.inline("hits")).join(hashes, "hash")
              .select("stretch", "item_row", (F.col("at") - F.col("item_at")).alias("shift")).distinct())

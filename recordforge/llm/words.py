@@ -117,7 +117,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
     owner = np.repeat(np.arange(len(counts)), counts)
     up = _powers(_BASE, width)
     total = np.zeros(len(words), dtype=np.uint64)
-    for k in range(width):
+    for k in range(min(width, len(words))):
         total[:len(words) - k] += words[k:] * up[k]
     whole = np.arange(len(words)) + width <= bounds[1:][owner]
     short = np.flatnonzero((counts > 0) & (counts < width))
