@@ -75,9 +75,9 @@ class Workspace:
         self.spark = spark
         self.root = run_dir(spark, name)
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
         """Write ``df`` as table ``name`` and read it back."""
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        df.write.mode("errorifexists").option("compression", codec).parquet(f"{self.root}/{name}")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
     def drop(self, name: str) -> None:
