@@ -8,9 +8,9 @@ sets that start alike share the overlap counted so far, and a branch is left
 as soon as its remaining n-grams cannot reach the needed overlap.
 
 Within a crowd of near copies not all pairs are compared. Each set is first
-compared with the smallest set of every n-gram they share; after grouping,
-only sets that share an n-gram across different groups remain to be compared.
-So no link that would join two groups is lost.
+compared with one leader, the set of lowest id on most of its first n-grams;
+after grouping, only pairs across different groups remain to be compared. So
+no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ WIDTH = 5
 PERCENT = 75
 COMMON = 1 << 17  # n-grams ordered last; their choice affects speed only
 COMMON_IN_TASK = 8
-TREE_SETS = 512  # sets in one prefix tree
+BLOCK_SETS = 256  # sets of a crowd that are compared in one task
+GRAM_BYTES = 5  # of a hash, kept for comparing two sets
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -115,24 +116,35 @@ def _grams_of(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
                 rows = [i for i in np.flatnonzero(may_contain(wanted, ids) & (np.diff(bounds) > 0))
                         if not (ids[i] in seen or seen.add(ids[i]))]
                 yield pa.record_batch([pa.array(ids[rows].view(np.int64)),
-                                       pa.array([grams[bounds[i]:bounds[i + 1]].astype(">u8").tobytes() for i in rows], pa.binary())],
+                                       pa.array([pack(grams[bounds[i]:bounds[i + 1]]) for i in rows], pa.binary())],
                                       ["set_id", "grams"])
 
     return docs.mapInArrow(packed, "set_id long, grams binary")
 
 
+def pack(grams: np.ndarray) -> bytes:
+    """Ordered hashes as the leading ``GRAM_BYTES`` of each; packed sets sort like the hashes themselves."""
+    return grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    grams = np.zeros((len(packed) // GRAM_BYTES, 8), dtype=np.uint8)
+    grams[:, :GRAM_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, GRAM_BYTES)
+    return grams.view(">u8").ravel().astype(np.uint64)
+
+
 def similar_in_tree(probe: bytes, sets: list[bytes], percent: int = PERCENT) -> list[bool]:
-    """Which ``sets`` reach the similarity with ``probe``; all are ordered n-grams of 8 bytes, big-endian.
+    """Which ``sets`` reach the similarity with ``probe``; all are packed n-grams.
 
     The sets in order of their bytes are the leaves of a prefix tree from left to
     right. The overlap at each depth of the last path is kept, so the next set
     starts where its path branches off, or is skipped with a branch already left.
     """
-    target = np.frombuffer(probe, dtype=">u8").astype(np.uint64)
+    target = _unpack(probe)
     needed = lambda size: -(-percent * (len(target) + size) // (100 + percent))
     out, path, overlap, left_at = [False] * len(sets), np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64), None
     for i in sorted(range(len(sets)), key=sets.__getitem__):
-        own = np.frombuffer(sets[i], dtype=">u8").astype(np.uint64)
+        own = _unpack(sets[i])
         short = min(len(path), len(own))
         differs = np.flatnonzero(path[:short] != own[:short])
         depth = int(differs[0]) if len(differs) else short
@@ -149,24 +161,49 @@ def similar_in_tree(probe: bytes, sets: list[bytes], percent: int = PERCENT) ->
     return out
 
 
-def _verified(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` (and their sizes) whose similarity reaches ``percent``.
+def _enough(shared: str, size: str, other: str, percent: int):
+    """Whether two sets share enough of their first n-grams to be similar.
 
-    Partners of one ``a`` are split by hash into trees of about ``TREE_SETS`` sets.
+    Similar sets of these sizes share ``overlap`` n-grams. The first of them stand early
+    in both sets: all but those that fit behind the first n-grams of the larger set.
     """
-    trees = pairs.groupBy("a").agg(F.ceil(F.count("*") / TREE_SETS).alias("trees"))
-    placed = pairs.join(trees, "a").withColumn("tree", F.pmod(F.xxhash64("b"), "trees"))
-    rows = (placed.join(grams.withColumnRenamed("set_id", "b"), "b").select("a", "tree", "b", "grams")
-            .unionByName(placed.select("a", "tree").distinct().join(grams.withColumnRenamed("set_id", "a"), "a")
-                         .select("a", "tree", F.col("a").alias("b"), "grams")))
+    overlap = F.ceil(percent * (F.col(size) + F.col(other)) / (100 + percent))
+    return F.col(shared) > F.greatest(overlap - F.ceil(percent * F.greatest(size, other) / 100), F.lit(0))
 
-    def compare(group: pa.Table) -> pa.Table:
-        a, ids, sets = group["a"][0].as_py(), group["b"].to_pylist(), group["grams"].to_pylist()
-        probe = sets[ids.index(a)]
-        kept = [b for b, similar in zip(ids, similar_in_tree(probe, sets, percent)) if similar and b != a]
-        return pa.table({"src": pa.array([a] * len(kept), pa.int64()), "dst": pa.array(kept, pa.int64())})
 
-    return rows.groupBy("a", "tree").applyInArrow(compare, "src long, dst long")
+def _grouped(links: DataFrame) -> DataFrame:
+    """``id, label`` of all linked sets."""
+    return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The links ``src, dst`` among the pairs ``a, b``: those whose similarity reaches ``percent``.
+
+    Sets that are compared with each other mostly share their smallest partner. They meet
+    in the task named by it, so a set travels once for all its pairs there, and crowds are
+    split by hash into blocks of about ``BLOCK_SETS`` sets.
+    """
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    homes = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("home"))
+    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    homes = homes.join(crowds, "home").select("a", F.struct("home", F.pmod(F.xxhash64("a"), "blocks").alias("block")).alias("home"))
+    met = (pairs.join(homes, "a").withColumnRenamed("home", "home_a")
+           .join(homes.select(F.col("a").alias("b"), F.col("home").alias("home_b")), "b")
+           .withColumn("task", F.xxhash64("home_a", "home_b")).select("task", "a", "b"))
+    members = met.select(F.col("task").alias("place"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = bloom_filter(members, "set_id")
+    sets = members.join(_grams_of(texts, wanted, width).dropDuplicates(["set_id"]), "set_id").select("place", "set_id", "grams")
+
+    def compare(asked: pa.Table, present: pa.Table) -> pa.Table:
+        packed = dict(zip(present["set_id"].to_pylist(), present["grams"].to_pylist()))
+        partners: dict[int, list[int]] = {}
+        for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist()):
+            partners.setdefault(a, []).append(b)
+        found = [(a, b) for a, others in partners.items()
+                 for b, similar in zip(others, similar_in_tree(packed[a], [packed[b] for b in others], percent)) if similar]
+        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+    return met.groupBy("task").cogroup(sets.groupBy("place")).applyInArrow(compare, "src long, dst long")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -186,29 +223,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     candidates = work.keep(
         _first_grams(texts, _common_grams(texts, width), width, percent)
         .withColumn("leader", F.min(F.struct("set_id", "size")).over(shared)).withColumn("last", F.max("set_id").over(shared))
-        .filter(F.col("leader.set_id") != F.col("last")).drop("last"), "candidates")
-    alike = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
-    pairs = work.keep(
-        candidates.filter((F.col("set_id") != F.col("leader.set_id")) & alike(F.col("size"), F.col("leader.size")))
-        .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
-    wanted = bloom_filter(candidates.select("set_id").distinct(), "set_id")
-    grams = work.keep(_grams_of(texts, wanted, width).groupBy("set_id").agg(F.first("grams").alias("grams")), "grams")
-    links = work.keep(_verified(pairs, grams, percent), "links")
-    sets = candidates.select(F.col("set_id").alias("id")).distinct()
-    groups = work.keep(connected_components(sets, links), "groups")
-
-    grouped = candidates.join(groups.withColumnRenamed("id", "set_id"), "set_id")
-    mixed = grouped.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("gram")
-    members = work.keep(grouped.join(mixed, "gram").filter(F.col("set_id") != F.col("leader.set_id"))
-                        .select("gram", "set_id", "size", "label"), "members")
-    one, two = members.alias("one"), members.alias("two")
-    across = (one.join(two, F.col("one.gram") == F.col("two.gram"))
-              .filter((F.col("one.label") < F.col("two.label")) & alike(F.col("one.size"), F.col("two.size")))
-              .select(F.col("one.set_id").alias("a"), F.col("two.set_id").alias("b")).distinct())
-    late = work.keep(_verified(work.keep(across, "across"), grams, percent), "late_links")
+        .filter(F.col("leader.set_id") != F.col("last")).drop("last").distinct(), "candidates")
+
+    led = (candidates.filter(F.col("set_id") != F.col("leader.set_id"))
+           .groupBy("set_id", "size", "leader").agg(F.count("*").alias("n"))
+           .filter(400 * F.col("n") > (100 - percent) * 3 * F.col("size"))  # three in four first n-grams; the rest comes later
+           .groupBy("set_id").agg(F.max(F.struct("n", "leader.set_id"))["set_id"].alias("a")))
+    links = work.keep(_similar(texts, work.keep(led.select("a", F.col("set_id").alias("b")), "led"), width, percent), "links")
+    groups = work.keep(_grouped(links), "groups")
+
+    labelled = (candidates.drop("leader").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+                .withColumn("label", F.coalesce("label", "set_id")))
+    open_ = work.keep(
+        labelled.withColumn("low", F.min("label").over(shared)).withColumn("high", F.max("label").over(shared))
+        .filter("low != high").drop("low", "high"), "open")
+    one, two = (open_.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "label")]) for side in "ab")
+    across = (one.join(two, "gram").filter("label_a < label_b").groupBy("set_id_a", "size_a", "set_id_b", "size_b")
+              .agg(F.count("*").alias("n")).filter(_enough("n", "size_a", "size_b", percent))
+              .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
+    late = work.keep(_similar(texts, work.keep(across, "across"), width, percent), "late_links")
     if not late.isEmpty():
-        groups = work.keep(connected_components(sets, links.unionByName(late)), "all_groups")
-    for table in ("candidates", "pairs", "grams", "members", "across"):
+        groups = work.keep(_grouped(links.unionByName(late)), "all_groups")
+    for table in ("candidates", "open"):
         work.drop(table)
 
     labelled = keys.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))

@@ -58,7 +58,7 @@ def find_spans(text: str, rules: list[Rule]) -> list[dict]:
 
 def scan_secrets(files: DataFrame, ledger_path: str, key: str = "doc_id", text: str = "text",
                  rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``key`` and ``spans`` (sorted by start, then rule) of every row of ``files``.
+    """``key``, content ``digest`` and ``spans`` (sorted by start, then rule) of every row of ``files``.
 
     A row is one version of one path. Content and rule versions already in the
     ledger at ``ledger_path`` are not scanned again. Null texts count as empty
@@ -95,7 +95,7 @@ def scan_secrets(files: DataFrame, ledger_path: str, key: str = "doc_id", text:
     found = (spark.read.parquet(ledger_path).filter(F.size("spans") > 0)
              .groupBy("digest").agg(current.alias("spans")).select("digest", F.array_sort(named).alias("spans")))
     return keys.join(found, "digest", "left").select(
-        F.col("key").alias(key), F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+        F.col("key").alias(key), "digest", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact(text: str, spans: str, mask: str = "[SECRET]"):

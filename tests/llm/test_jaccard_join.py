@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordforge.llm import jaccard_join
-from recordforge.llm.jaccard_join import similar_groups, similar_in_tree
+from recordforge.llm.jaccard_join import pack, similar_groups, similar_in_tree
 
 SETS = st.lists(st.integers(0, 14), min_size=1, max_size=12, unique=True).map(sorted)
 
@@ -13,7 +13,7 @@ SETS = st.lists(st.integers(0, 14), min_size=1, max_size=12, unique=True).map(so
 @settings(max_examples=300)
 @given(SETS, st.lists(SETS, max_size=12))
 def test_the_tree_finds_what_all_comparisons_find(probe, sets):
-    packed = lambda s: np.array(s, dtype=">u8").tobytes()
+    packed = lambda s: pack(np.array(s, dtype=np.uint64) << np.uint64(40))
     want = [100 * len(set(probe) & set(s)) >= 75 * len(set(probe) | set(s)) for s in sets]
     assert similar_in_tree(packed(probe), [packed(s) for s in sets]) == want
 
@@ -34,7 +34,7 @@ def brute_force(texts):
 
 
 def test_groups_equal_all_comparisons(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TREE_SETS", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
     dice = random.Random(8)
     word = lambda: dice.choice("abcdefghijklmnopqrstuvwxyz") + dice.choice("abcdefghijk")
     passage = [word() for _ in range(30)]
