@@ -14,7 +14,7 @@ import heapq
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import count, islice
 
 import numpy as np
@@ -28,7 +28,7 @@ from recordforge.llm.words import slices
 
 NEVER = np.int32(2**31 - 1)
 WIDTHS = (4, 8, 16, 32, 64, 128)
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 DECODED_IDS = 1 << 18  # tokens decoded at a time
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,7 +84,7 @@ class Vocabulary:
     """Tokens by rank, with encoding of pieces and decoding of ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.pairs = PairRanks(ranks)
+        self.ranks = ranks
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -92,6 +92,10 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
 
+    @cached_property
+    def pairs(self) -> PairRanks:
+        return PairRanks(self.ranks)
+
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in a row, and the offset of each piece's first id (one more at the end)."""
         sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
@@ -220,14 +224,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache, pattern = _PieceCache(_vocabulary(data)), regex.compile(split)
         for batch in texts:
-            flat, sizes = [np.empty(0, dtype=np.int32)], [np.zeros(1, dtype=np.int64)]
+            flat, sizes = bytearray(), [np.zeros(1, dtype=np.int64)]
             for _, run in slices(batch, 1 << 20):
                 found = [pattern.findall(t.decode()) for t in run]
                 tokens, ends = cache.encode([p for pieces in found for p in pieces])
-                flat.append(tokens)
+                flat += tokens.tobytes()
                 bounds = np.cumsum([0, *map(len, found)])
                 sizes.append(np.diff(np.concatenate(([0], ends))[bounds]))
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(flat)))
+            values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), values)
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
