@@ -8,6 +8,7 @@ for (context-free suffix stripping, substring brand matches, typos).
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 # Values that the baseline treats as missing. They must match exactly and are
@@ -67,6 +68,8 @@ def _corrected_address_rules():
     for pattern, replacement in ADDRESS_RULES_BASELINE:
         if pattern == r"\bHWY(\d+[A-Za-z]?)\b":
             replacement = "HIGHWAY $1"
+        if pattern == r"(\d+)\s*HWY\b":
+            pattern, replacement = r"\b(\d+)\s*HWY\b", "HIGHWAY $1"
         rules.append((pattern, replacement))
         if pattern == r"\bSTE\b":
             rules.append((r"\bSTE(\d+)\b", "SUITE $1"))
@@ -99,12 +102,10 @@ BRAND_PREFIX_RULES_BASELINE = [
     ("HOLIDAY INN", [(("prefix", "HOLIDAY INN"),)]),
 ]
 
-# The second MCDONALDS alternative is a prefix test for the literal text
-# '%MC DONALDS%', which cleaned names never start with; it is kept as is.
 BRAND_PATTERN_RULES_BASELINE = [
     ("DUNKIN DONUTS", [(("contains", "DUNKIN DO"),), (("contains", "DUNKIN DU"),), (("prefix", "DUNKIN"),)]),
     ("PIZZA HUT", [(("contains", "PIZZA HUT"),)]),
-    ("MCDONALDS", [(("contains", "MCDONALDS"),), (("prefix", "%MC DONALDS%"),)]),
+    ("MCDONALDS", [(("contains", "MCDONALDS"),)]),
     ("DOMINOS PIZZA", [(("contains", "DOMINOS"),)]),
     ("BURGER KING", [(("contains", "BURGER KING"),)]),
     ("WENDYS", [(("contains", "WENDYS"), ("contains", "DBA"))]),
@@ -159,20 +160,15 @@ BRAND_PATTERN_RULES_CORRECTED = _corrected_brand_rules(BRAND_PATTERN_RULES_BASEL
 
 
 def accent_fold_table():
-    """Upper-case accented Latin letters and the ASCII letters they fold to.
+    """Upper-case accented letters of all Unicode and the ASCII letters they fold to.
 
-    Built from Unicode decompositions over Latin-1 and Latin Extended-A/B,
-    so the table follows the standard rather than a hand-written list.
-    Letters without an ASCII base (such as Ø or Æ) are absent and are
-    removed later with the other non-ASCII characters.
+    A letter folds to the base of its canonical decomposition. Letters without
+    an ASCII base (such as Ø or Æ) are absent and are removed later with the
+    other non-ASCII characters.
     """
-    sources, targets = [], []
-    for code in range(0x00C0, 0x0250):
-        ch = chr(code)
-        if ch != ch.upper():
-            continue
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if base != ch and "A" <= base <= "Z":
-            sources.append(ch)
-            targets.append(base)
-    return "".join(sources), "".join(targets)
+    folded = {}
+    for code in range(0xC0, sys.maxunicode + 1):
+        base = unicodedata.normalize("NFD", chr(code))[0]
+        if "A" <= base <= "Z" and base != chr(code):
+            folded[chr(code)] = base
+    return "".join(folded), "".join(folded.values())

@@ -193,7 +193,7 @@ def corrected_missing(c: Column) -> Column:
 
 def corrected_text(c: Column) -> Column:
     """Upper-case, fold accents, hyphen and slash to space, drop other symbols, collapse, trim; empty is null."""
-    up = F.translate(F.upper(c), _ACCENTS_FROM, _ACCENTS_TO)
+    up = F.translate(F.upper(F.replace(c, F.lit("ß"), F.lit(""))), _ACCENTS_FROM, _ACCENTS_TO)
     spaced = F.regexp_replace(up, r"[\s\u00A0/\-]", " ")
     kept = F.regexp_replace(spaced, r"[^A-Z0-9 ]", "")
     out = F.trim(F.regexp_replace(kept, " +", " "))
@@ -212,11 +212,5 @@ def corrected_strip_suffix(c: Column, words=R.LEGAL_SUFFIX_WORDS_CORRECTED) -> C
     return F.regexp_replace(c, r"^(.*?\S)(?:\s+(?:" + alternatives + r"))+$", "$1")
 
 
-def corrected_entity(c: Column) -> Column:
-    stripped = corrected_strip_suffix(c)
-    prefixed = brand_prefix(stripped, R.BRAND_PREFIX_RULES_CORRECTED, whole_words=True)
-    return brand_pattern(prefixed, R.BRAND_PATTERN_RULES_CORRECTED, whole_words=True)
-
-
 def corrected_address(c: Column) -> Column:
     return standardize_address(c, R.ADDRESS_RULES_CORRECTED)

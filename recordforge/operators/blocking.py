@@ -66,11 +66,6 @@ def exact_duplicates(rows: DataFrame) -> DataFrame:
     return record_counts(rows).filter("_n_record > 1").select(*RECORD)
 
 
-def non_repeated(rows: DataFrame) -> DataFrame:
-    """Rows whose record occurs exactly once among ``rows``."""
-    return _select_rows(with_block_size(rows, RECORD, "_n").filter("_n = 1"))
-
-
 def residual_by(rows: DataFrame, key) -> DataFrame:
     """Rows sharing ``key`` with others that are not exact repeats, in one pass over the rows.
 

@@ -1,135 +1,69 @@
 """Record linkage across and within sources.
 
-Records are identified by ``(FILE_NAME, ROW_NO)``. Pair generation never
-enumerates every pair of a large block: records with identical values are
-first collapsed to one distinct value; blocks with a handful of distinct
-values pair them directly, and the values of larger blocks are paired
-only when they share a token of their *prefix* under a global token order
-(prefix filtering, Chaudhuri et al., ICDE 2006; Bayardo et al., WWW 2007).
-A token is a character with its occurrence number, so token overlap is the
-multiset character overlap, an upper bound on the gestalt matched length M.
-For a threshold t on ``2M / (la + lb)``, a string of length l can only match
-with overlap at least ``o(l) = ceil(t * l / (2 - t))``, so two strings that
-reach t must share one of their first ``l - o(l) + 1`` rarest tokens. The
-filter is exact: no pair that reaches the threshold is missed. Surviving
-pairs also pass a length filter before the scorer runs.
+Records are identified by ``(FILE_NAME, ROW_NO)``. Records with identical
+values are first collapsed to one distinct value. The distinct values of a
+block are dealt into buckets and every bucket meets every other, so a crowded
+address spreads over many tasks. A pair goes to the name scorer only if its
+lengths and shared characters allow a score that high: the matched characters
+of the score are among those that both values hold, counted with repeats, so
+no pair that reaches the threshold is dropped.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordforge.functions.similarity import length_compatible, score
 
-ROW_BITS = 40
+BUCKET_VALUES = 64
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 "
 
 
 def record_id(file_name, row_no):
-    """One BIGINT per record that sorts like (FILE_NAME, ROW_NO); row numbers must be below 2^40."""
-    return F.shiftleft(F.col(file_name).cast("bigint"), ROW_BITS) + F.col(row_no)
+    """One value per record that sorts like (FILE_NAME, ROW_NO)."""
+    return F.struct(F.col(file_name).cast("int").alias("file"), F.col(row_no).cast("bigint").alias("row"))
 
 
 def id_file(col):
-    return F.shiftright(col, ROW_BITS).cast("int")
+    return col["file"]
 
 
 def id_row(col):
-    return F.col(col).bitwiseAND(F.lit((1 << ROW_BITS) - 1)) if isinstance(col, str) else col.bitwiseAND(
-        F.lit((1 << ROW_BITS) - 1))
-
-
-def _tokens(value: str):
-    seen = {}
-    out = []
-    for ch in value:
-        k = seen.get(ch, 0) + 1
-        seen[ch] = k
-        out.append(f"{ch}{k}")
-    return out
-
-
-def _min_overlap(length: int, t: float) -> int:
-    return max(1, math.ceil(t * length / (2.0 - t) - 1e-9))
-
+    return col["row"]
 
-def _prefix_tokens_fn(order: dict, t: float):
-    rank_missing = len(order)
 
-    def prefix(values: pd.Series) -> pd.Series:
-        out = []
-        for v in values:
-            if v is None or len(v) == 0:
-                out.append([])
-                continue
-            toks = sorted(_tokens(v), key=lambda tok: (order.get(tok, rank_missing), tok))
-            keep = len(v) - _min_overlap(len(v), t) + 1
-            out.append(toks[:keep])
-        return pd.Series(out)
-    return prefix
+def character_counts(value: Column) -> Column:
+    """How often each character of ``ALPHABET`` occurs in a value, then how many others it has."""
+    count = lambda ch: F.length(value) - F.length(F.replace(value, ch, F.lit("")))
+    known = F.transform(F.array(*[F.lit(ch) for ch in ALPHABET]), count)
+    return F.concat(known, F.array(F.length(value) - F.aggregate(known, F.lit(0), lambda a, b: a + b)))
 
 
-# Ship this module's functions by value so Python workers need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _enough_shared(counts_a: str, counts_b: str, threshold: int) -> Column:
+    """Whether the characters that both values hold allow a score of ``threshold``."""
+    shared = F.aggregate(F.zip_with(counts_a, counts_b, lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    return 200 * shared >= F.lit(threshold - 0.5) * (F.length("A") + F.length("B"))
 
 
-def _token_frequencies(values: DataFrame, col: str) -> dict:
-    """Global token order, rarest first.
-
-    A token is the k-th occurrence of a character; its frequency is the number
-    of values holding that character at least k times. The collected table is
-    bounded by the alphabet size times the longest value, not by the data.
-    """
-    chars = values.select(F.col(col).alias("v")).select(
-        "v", F.explode(F.array_distinct(F.split("v", ""))).alias("ch")).filter(F.col("ch") != "")
-    counted = chars.select("ch", (F.length("v") - F.length(F.replace("v", "ch", F.lit("")))).alias("n"))
-    counts = counted.groupBy("ch", "n").agg(F.count(F.lit(1)).alias("values")).collect()
-    at_least = {}
-    for row in counts:
-        for k in range(1, row["n"] + 1):
-            tok = f"{row['ch']}{k}"
-            at_least[tok] = at_least.get(tok, 0) + row["values"]
-    ordered = sorted(at_least.items(), key=lambda kv: (kv[1], kv[0]))
-    return {tok: i for i, (tok, _) in enumerate(ordered)}
-
-
-def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int, small_block: int = 16) -> DataFrame:
+def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -> DataFrame:
     """Pairs of distinct values of ``col`` within equal ``key_cols`` whose ordered score reaches ``threshold``.
 
-    Output: key columns, ``A`` < ``B`` (the two values) and ``SCORE`` = gestalt
-    score of A against B. Blocks of at most ``small_block`` distinct values
-    pair their values directly (at most ``small_block``^2 / 2 pairs each);
-    larger blocks go through the exact prefix filter, so no large block is
-    ever expanded into all of its pairs.
+    Output: key columns, ``A`` < ``B`` (the two values) and ``SCORE`` = gestalt score of A against B.
     """
     key_cols = list(key_cols)
-    distinct = values.select(*key_cols, col).filter(F.col(col).isNotNull()).distinct()
-    sized = distinct.join(distinct.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_k")), key_cols)
-    small = sized.filter(F.col("_k") <= small_block).drop("_k")
-    large = sized.filter(F.col("_k") > small_block).drop("_k")
-
-    left = small.select(*key_cols, F.col(col).alias("A"))
-    right = small.select(*key_cols, F.col(col).alias("B"))
-    direct = left.join(right, key_cols).filter(F.col("A") < F.col("B"))
-
-    t = (threshold - 0.5) / 100.0
-    order = _token_frequencies(large.select(col).distinct(), col)
-    prefix_udf = F.pandas_udf(_prefix_tokens_fn(order, t), T.ArrayType(T.StringType()))
-    tokens = large.select(*key_cols, col, F.explode(prefix_udf(F.col(col))).alias("_tok"))
-    tl = tokens.select(*key_cols, F.col(col).alias("A"), "_tok")
-    tr = tokens.select(*key_cols, F.col(col).alias("B"), "_tok")
-    filtered = (tl.join(tr, key_cols + ["_tok"]).filter(F.col("A") < F.col("B"))
-                .select(*key_cols, "A", "B").distinct())
-
-    cands = direct.unionByName(filtered).filter(length_compatible(F.length("A"), F.length("B"), threshold))
-    scored = cands.withColumn("SCORE", score(F.col("A"), F.col("B")))
-    return scored.filter(F.col("SCORE") >= threshold)
+    distinct = values.select(*key_cols, F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
+    sizes = distinct.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / BUCKET_VALUES).cast("int").alias("_n"))
+    dealt = (distinct.join(sizes, key_cols)
+             .withColumn("_own", F.pmod(F.xxhash64("v"), "_n").cast("int")).withColumn("_chars", character_counts(F.col("v"))))
+    left = dealt.select(*key_cols, F.col("v").alias("A"), F.col("_chars").alias("_ca"), F.col("_own").alias("_i"),
+                        F.explode(F.sequence("_own", F.col("_n") - 1)).alias("_j"))
+    right = dealt.select(*key_cols, F.col("v").alias("B"), F.col("_chars").alias("_cb"), F.col("_own").alias("_j"),
+                         F.explode(F.sequence(F.lit(0), "_own")).alias("_i"))
+    met = left.join(right, key_cols + ["_i", "_j"]).filter((F.col("_i") < F.col("_j")) | (F.col("A") < F.col("B")))
+    likely = (met.filter(length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold))
+              .select(*key_cols, F.least("A", "B").alias("A"), F.greatest("A", "B").alias("B")))
+    return likely.withColumn("SCORE", score(F.col("A"), F.col("B"))).filter(F.col("SCORE") >= threshold)
 
 
 def all_value_pairs(values: DataFrame, key_cols, col: str) -> DataFrame:
@@ -222,7 +156,7 @@ def route_pairs(records: DataFrame, accept: int = 90, review: int = 70) -> DataF
 
 
 def review_pairs(records: DataFrame, accept: int = 90, review: int = 70) -> DataFrame:
-    """The pairs routed to review, found through the exact prefix filter at the review threshold."""
+    """The pairs routed to review, found as links are, at the review threshold."""
     vp = similar_value_pairs(records, SITE, "ENTITY", review).filter(F.col("SCORE") < accept)
     pairs = _named(expand_record_pairs(records, vp, SITE, "ENTITY", include_equal=False))
     return pairs.select("FILE_NAME_1", "ROW_NO_1", "FILE_NAME_2", "ROW_NO_2",

@@ -3,20 +3,15 @@
 ``row_number()`` over a window sends every row of a partition key to one
 task, and a global ``row_number()`` sends the whole table to one task. Here the
 rows are range-partitioned on the group *and* order columns, so one hot group
-spreads over many partitions. Each partition numbers its rows locally in
-Arrow batches; a one-row-per-partition summary gives every group the count of
+spreads over many partitions. Rows are numbered within each partition's slice
+of a group; a one-row-per-partition summary gives every group the count of
 its rows in earlier partitions, and that offset is added back through a
 broadcast join. The summary is bounded by the partition count, not the data.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,32 +20,6 @@ from recordforge.session import lineage_cut
 _PID, _SEQ, _LOCAL, _OFFSET, _G = "_nb_pid", "_nb_seq", "_nb_local", "_nb_offset", "_nb_group"
 
 
-def _local_numbers(group_cols):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, count, seq = None, 0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            part = pdf[group_cols].astype(object)
-            keys = list(part.where(part.notna(), None).itertuples(index=False, name=None))
-            local = []
-            for key in keys:
-                if key == last_key:
-                    count += 1
-                else:
-                    last_key, count = key, 1
-                local.append(count)
-            pdf[_LOCAL] = pd.Series(local, index=pdf.index, dtype="int64")
-            pdf[_SEQ] = pd.Series(range(seq + 1, seq + 1 + len(pdf)), index=pdf.index, dtype="int64")
-            seq += len(pdf)
-            yield pdf
-    return run
-
-
-# Ship the partition function by value so Python workers need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def number_rows(df: DataFrame, order_cols, out_col: str, group_cols=(), num_partitions: int | None = None,
                 descending=()) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each group, in ascending ``order_cols`` (nulls first).
@@ -69,9 +38,14 @@ def number_rows(df: DataFrame, order_cols, out_col: str, group_cols=(), num_part
     sort_exprs = [F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_first() for k in keys]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = source.repartitionByRange(n, *sort_exprs).sortWithinPartitions(*sort_exprs)
-    ranged = ranged.withColumn(_PID, F.spark_partition_id())
-    schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType()), T.StructField(_SEQ, T.LongType())])
-    local = lineage_cut(ranged.mapInPandas(_local_numbers(group_cols), schema), "numbered")
+    in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1  # the low bits count a partition's rows
+    placed = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_SEQ, in_partition)
+    if source is df:
+        slice_ = Window.partitionBy(_PID, *group_cols).orderBy(_SEQ)
+        placed = lineage_cut(placed, "placed").withColumn(_LOCAL, F.row_number().over(slice_).cast("bigint"))
+    else:
+        placed = placed.withColumn(_LOCAL, F.col(_SEQ))
+    local = lineage_cut(placed, "numbered")
 
     gstruct = F.struct(*[F.col(c) for c in group_cols])
     summary = (local.groupBy(_PID)

@@ -90,27 +90,36 @@ def number_master(counts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the full job
 
+def feed_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a feed file is replaced, added or taken away."""
+    files = [S.read_feed(spark, tables_dir, spec).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             for spec in S.DEFAULT_SOURCES]
+    version = S.union_sources(files).distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)")).cast("string")).first()[0]
+    return (version or "empty").replace("-", "m")
+
+
 def run_baseline(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the baseline job from feeds in ``tables_dir`` to a CSV master under ``out_dir``.
 
-    Layout: ``cleaned/`` (Parquet snapshot), ``staging/`` (Parquet, one
-    ``BATCH=k`` partition per batch) and ``master/`` (CSV with a header). A
-    rerun after a stop restarts from a completed snapshot, and each batch
-    replaces only its own partition, so reruns neither lose nor double rows.
+    Layout: ``runs/<feed version>-<number>/`` holds the cleaned snapshot and one
+    staging folder per batch, ``master/`` the result as CSV with a header. A run that
+    stopped goes on from its snapshot; a finished run, or one over other feeds, is never
+    reused, and each batch replaces its own folder, so nothing is lost, doubled or stale.
     """
-    snapshot = f"{out_dir}/cleaned"
-    if not path_exists(spark, f"{snapshot}/_SUCCESS"):
-        S.write_table(C.cleaned_rows(S.ingest_sources(spark, tables_dir)), snapshot, "parquet", "overwrite")
-    rows = C.complete_rows(spark.read.parquet(snapshot))
-
-    staging = f"{out_dir}/staging"
-    for frame in batch_frames(rows):
-        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("BATCH").parquet(staging))
-    staged = spark.read.parquet(staging)
+    version, number = feed_version(spark, tables_dir), 0
+    while path_exists(spark, f"{out_dir}/runs/{version}-{number}/finished"):
+        number += 1
+    run = f"{out_dir}/runs/{version}-{number}"
+    if not path_exists(spark, f"{run}/cleaned/_SUCCESS"):
+        S.write_table(C.cleaned_rows(S.ingest_sources(spark, tables_dir)), f"{run}/cleaned", "parquet", "overwrite")
+    rows = C.complete_rows(spark.read.parquet(f"{run}/cleaned"))
+    for batch, frame in enumerate(batch_frames(rows), 1):
+        S.write_table(frame.drop("BATCH"), f"{run}/staging/BATCH={batch}", "parquet", "overwrite")
+    staged = spark.read.parquet(f"{run}/staging")
 
     master = number_master(occurrence_counts(staged))
     S.write_table(master, f"{out_dir}/master", "csv", "overwrite")
+    spark.range(1).write.mode("overwrite").parquet(f"{run}/finished")
     return spark.read.schema(S.MASTER_CSV_SCHEMA).option("header", True).option("escape", '"').csv(
         f"{out_dir}/master")
 

@@ -211,7 +211,7 @@ def oversized_blocks(records: DataFrame, cap: int = 50) -> DataFrame:
     blocks = records.groupBy(*L.SITE).agg(F.count(F.lit(1)).alias("ROWS"),
                                           F.count_distinct("FILE_NAME").cast("int").alias("N_SOURCES"))
     return blocks.filter(F.col("ROWS") > cap).withColumn(
-        "PAIRS", (F.col("ROWS") * (F.col("ROWS") - 1) / 2).cast("bigint"))
+        "PAIRS", F.expr("ROWS * (ROWS - 1) div 2"))
 
 
 def sorted_neighbour_pairs(records: DataFrame, cap: int = 50, window: int = 5, threshold: int = 70) -> DataFrame:

@@ -7,14 +7,10 @@ size of the heavy-hitter search) and never by the table size.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordforge.functions.text import FIELDS
 from recordforge.operators import cleaning as C
@@ -24,11 +20,6 @@ from recordforge.sources import feeds as S
 _WS = r"[ \t\n\r\f\x0B\u00A0]"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows; else leave the join to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def unpivot_fields(df: DataFrame, keep=("FILE_NAME",)) -> DataFrame:
     return df.unpivot(list(keep), list(FIELDS), "FIELD", "VALUE")
 
@@ -43,7 +34,7 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     stray = real & v.rlike(f"^{_WS}|{_WS}$|{_WS}{{2}}")
     special = real & v.rlike(r"[^A-Za-z0-9 ]")
     lower = real & v.rlike(r"\p{Ll}")
-    bad_zip = real & ~v.rlike(r"^[0-9]{5}$")
+    bad_zip = real & ~v.rlike(r"^[0-9]{5}\z")
     agg = long.groupBy("FILE_NAME", "FIELD").agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.count_if(v.isNull()).alias("NULLS"),
@@ -88,7 +79,7 @@ def zip_city_validation(rows: DataFrame, places: DataFrame) -> DataFrame:
     per_zip = places.groupBy("zip").agg(
         F.max_by("city", F.col("is_primary").cast("int")).alias("_primary"),
         F.collect_set("city").alias("_cities"))
-    joined = rows.join(broadcast_if_small(per_zip), rows["ZIPCODE"] == per_zip["zip"], "left")
+    joined = rows.join(per_zip, rows["ZIPCODE"] == per_zip["zip"], "left")
     problem = (F.when(F.col("zip").isNull(), "unknown_zip")
                .when(~F.array_contains(F.col("_cities"), F.col("CITY")), "city_mismatch"))
     return joined.withColumn("PROBLEM", problem).filter(F.col("PROBLEM").isNotNull()).select(
@@ -103,49 +94,17 @@ def approx_distinct_profile(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("VALUE", rsd).cast("double").alias("DISTINCT_APPROX"))
 
 
-def _summary_fn(col: str, k: int):
-    """Per-partition Misra-Gries summary of ``col`` with ``k`` counters, merged batch by batch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
-            total += len(pdf)
-            for key, n in values.value_counts().items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: n - cut for key, n in counters.items() if n > cut}
-        yield pd.DataFrame({"ITEM": list(counters.keys()), "N": list(counters.values()),
-                            "ROWS": [total] * len(counters)})
-        yield pd.DataFrame({"ITEM": [None], "N": [0], "ROWS": [total]})
-    return run
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def approx_frequent_names(rows: DataFrame, share: float = 0.01, slack: float = 0.5) -> DataFrame:
-    """Names holding at least ``share`` of the rows, found with mergeable Misra-Gries summaries.
-
-    Each partition keeps ``k = 1 / (share * slack)`` counters, so every name
-    above ``share * slack`` of a partition survives there; the partition
-    summaries are summed and only names whose summed count plus the largest
-    possible undercount reaches ``share`` are recounted exactly, against a
-    broadcast candidate list of at most ``k`` names.
+def approx_frequent_names(rows: DataFrame, share: float = 0.01) -> DataFrame:
+    """Names holding at least about ``share`` of the rows, with their estimated counts.
+
+    A mergeable sketch tracks ten times as many names as can hold that share,
+    which keeps its error far below the share itself.
     """
-    k = int(round(1.0 / (share * slack)))
-    schema = T.StructType([T.StructField("ITEM", T.StringType()), T.StructField("N", T.LongType()),
-                           T.StructField("ROWS", T.LongType())])
-    summaries = rows.select("ENTITY").mapInPandas(_summary_fn("ENTITY", k), schema)
-    totals = summaries.filter(F.col("ITEM").isNull()).agg(F.sum("ROWS").alias("N")).collect()[0]["N"] or 0
-    total_undercount = totals / (k + 1)
-    candidates = (summaries.filter(F.col("ITEM").isNotNull()).groupBy("ITEM").agg(F.sum("N").alias("N"))
-                  .filter(F.col("N") + F.lit(total_undercount) >= F.lit(share * totals))
-                  .orderBy(F.col("N").desc()).limit(k).select(F.col("ITEM").alias("ENTITY")))
-    exact = rows.join(F.broadcast(candidates), "ENTITY", "left_semi").groupBy("ENTITY").agg(
-        F.count(F.lit(1)).cast("double").alias("EST_COUNT"))
-    return exact.filter(F.col("EST_COUNT") >= F.lit(share * totals))
+    most = math.ceil(1 / share)
+    found = rows.agg(F.count(F.lit(1)).alias("_rows"),
+                     F.expr(f"approx_top_k(ENTITY, {most}, {max(1000, 100 * most)})").alias("top"))
+    return (found.select("_rows", F.inline("top")).filter(F.col("count") >= 0.75 * share * F.col("_rows"))
+            .select(F.col("item").alias("ENTITY"), F.col("count").cast("double").alias("EST_COUNT")))
 
 
 # ------------------------------------------------------ (spark, dir) jobs
@@ -159,7 +118,7 @@ def source_overlap_job(spark, tables_dir):
 
 
 def frequent_names_job(spark, tables_dir):
-    return frequent_names(C.strip_legal_suffix(BL.cleaned(spark, tables_dir)))
+    return frequent_names(C.strip_legal_suffix(C.basic_clean(S.ingest_sources(spark, tables_dir))))
 
 
 def city_variants_job(spark, tables_dir):

@@ -32,7 +32,7 @@ cleaned AS MATERIALIZED (
   SELECT *, CASE
     WHEN (contains(BRAND_ENTITY, 'DUNKIN DO')) OR (contains(BRAND_ENTITY, 'DUNKIN DU')) OR (starts_with(BRAND_ENTITY, 'DUNKIN')) THEN 'DUNKIN DONUTS'
     WHEN (contains(BRAND_ENTITY, 'PIZZA HUT')) THEN 'PIZZA HUT'
-    WHEN (contains(BRAND_ENTITY, 'MCDONALDS')) OR (starts_with(BRAND_ENTITY, '%MC DONALDS%')) THEN 'MCDONALDS'
+    WHEN (contains(BRAND_ENTITY, 'MCDONALDS')) THEN 'MCDONALDS'
     WHEN (contains(BRAND_ENTITY, 'DOMINOS')) THEN 'DOMINOS PIZZA'
     WHEN (contains(BRAND_ENTITY, 'BURGER KING')) THEN 'BURGER KING'
     WHEN (contains(BRAND_ENTITY, 'WENDYS') AND contains(BRAND_ENTITY, 'DBA')) THEN 'WENDYS'

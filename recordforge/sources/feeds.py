@@ -30,13 +30,17 @@ class SourceSpec:
     def schema(self) -> T.StructType:
         """Declared schema: the row number is BIGINT, every text field a string."""
         row_no, *text = self.columns
-        return T.StructType(
-            [T.StructField(row_no, T.LongType(), True)] + [T.StructField(c, T.StringType(), True) for c in text]
-        )
+        return T.StructType([T.StructField(row_no, T.LongType(), True), *self.text_schema.fields])
+
+    @property
+    def text_schema(self) -> T.StructType:
+        """The four text fields alone, as CSV files hold them."""
+        return T.StructType([T.StructField(c, T.StringType(), True) for c in self.columns[1:]])
 
 
 FEED_ONE = SourceSpec(1, "feed_one", ("row_no", "name1", "address1", "city1", "zip1"))
 FEED_TWO = SourceSpec(2, "feed_two", ("row_no", "name2", "address2", "city2", "zip2"))
+FEED_THREE = SourceSpec(3, "feed_three", ("row_no", "name3", "address3", "city3", "zip3"))
 DEFAULT_SOURCES = (FEED_ONE, FEED_TWO)
 
 CONFORMED_SCHEMA = T.StructType(
@@ -50,11 +54,6 @@ MASTER_CSV_SCHEMA = T.StructType(
     + [T.StructField("FILE_NAME", T.IntegerType(), True), T.StructField("COUNT_OCCURRENCES", T.LongType(), True)]
 )
 
-STAGED_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in FIELDS] + [T.StructField("FILE_NAME", T.IntegerType(), True)]
-)
-
-
 def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
@@ -68,19 +67,65 @@ def read_feed(spark: SparkSession, tables_dir: str, spec: SourceSpec) -> DataFra
     return spark.read.schema(spec.schema).parquet(table_path(tables_dir, spec.table))
 
 
-def csv_scan(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
-    """Read a CSV feed with a declared schema; the header is skipped and columns bind by position.
+#: Nothing is trimmed, quotes are doubled, null is nothing at all and an empty text is two quotes.
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "",
+              "emptyValue": '""'}
+
 
-    Short rows get nulls, extra fields are dropped, and a quoted field may hold
-    doubled quotes and commas.
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header under a declared schema.
+
+    A header that names other columns is an error. Short records get nulls in
+    their last fields; quoted fields may hold commas, doubled quotes and line breaks.
     """
-    return (
-        spark.read.schema(spec.schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    # The reader takes an empty text for null, so it reads two quotes as a mark that no text holds.
+    empty = "\ue000empty\ue000"
+    rows = (spark.read.schema(schema).options(**CSV_FORMAT | {"emptyValue": empty})
+            .option("header", True).option("enforceSchema", False).option("multiLine", True).csv(path))
+    return rows.select([F.when(F.col(c) != empty, F.col(c)).when(F.col(c) == empty, "").alias(c) for c in rows.columns])
+
+
+def write_csv_feed(rows: DataFrame, path: str, mode: str, short_records: bool = False) -> None:
+    """Write or append text columns as CSV with a header.
+
+    ``short_records`` leaves out null fields at the end of a record, though never all of it.
+    """
+    if not short_records:
+        rows.write.mode(mode).options(**CSV_FORMAT).option("header", True).csv(path)
+        return
+    columns = rows.columns
+    line = F.to_csv(F.struct(*columns[:2]), CSV_FORMAT)
+    line = F.when(F.col(columns[0]).isNotNull() & F.col(columns[1]).isNull(), F.to_csv(F.struct(columns[0]), CSV_FORMAT)).otherwise(line)
+    for last in range(2, len(columns)):
+        line = F.when(F.col(columns[last]).isNotNull(), F.to_csv(F.struct(*columns[:last + 1]), CSV_FORMAT)).otherwise(line)
+    # The low bits of the generated id count the rows of a partition, and each partition is one file.
+    starts_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    header = F.lit(",".join(columns) + "\n")
+    rows.select(F.concat(F.when(starts_file, header).otherwise(F.lit("")), line)).write.mode(mode).text(path)
+
+
+class FeedChanged(RuntimeError):
+    """Raised when records read back differ from those written."""
+
+
+def csv_round_trip(spark: SparkSession, tables_dir: str, out_dir: str, specs=(FEED_ONE, FEED_TWO, FEED_THREE)) -> DataFrame:
+    """Store every feed as CSV in two goes, read it back and make sure that no record changed.
+
+    The last source is written with short records. Returns ``FILE_NAME`` and the four fields as read.
+    """
+    parts = []
+    for spec in specs:
+        names = spec.columns[1:]
+        feed, path = read_feed(spark, tables_dir, spec), f"{out_dir}/{spec.table}"
+        first = F.coalesce(F.pmod(F.xxhash64("row_no"), F.lit(2)), F.lit(0)) == 0
+        for half, mode in ((first, "overwrite"), (~first, "append")):
+            write_csv_feed(feed.filter(half).select(*names), path, mode, short_records=spec is specs[-1])
+        read, rows = csv_scan(spark, path, spec.text_schema), feed.select(*names)
+        if not read.exceptAll(rows).isEmpty() or not rows.exceptAll(read).isEmpty():
+            raise FeedChanged(f"{spec.table} differs after writing it to {path} and reading it back")
+        parts.append(read.select(F.lit(spec.source_id).alias("FILE_NAME"),
+                                 *[F.col(c).alias(n) for c, n in zip(names, ("NAME", "ADDRESS", "CITY", "ZIP"))]))
+    return union_sources(parts)
 
 
 def conform_source(raw: DataFrame, spec: SourceSpec, sentinels: bool = True) -> DataFrame:
@@ -99,25 +144,14 @@ def union_sources(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan yields fewer splits than cores.
+def ingest_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SOURCES, sentinels: bool = True,
+                   partitions: int | None = None) -> DataFrame:
+    """Read every source, conform it and stack them; one row per feed row.
 
-    Small feeds arrive as a few unsplittable files; the cleaning stage is CPU
-    bound, so it pays to shuffle them round-robin once. A large scan already
-    has at least one split per core and is left as it is.
+    ``partitions`` deals the rows out anew, for small feeds that arrive as a few unsplittable files.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def ingest_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SOURCES, sentinels: bool = True) -> DataFrame:
-    """Read every source, conform it and stack them; one row per feed row."""
-    return spread(union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs]))
-
-
-def ingest_csv_sources(spark: SparkSession, paths_by_spec) -> DataFrame:
-    """The same as :func:`ingest_sources` for CSV feeds given as ``[(spec, path), ...]``."""
-    return union_sources([conform_source(csv_scan(spark, path, spec), spec) for spec, path in paths_by_spec])
+    rows = union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs])
+    return rows.repartition(partitions) if partitions else rows
 
 
 # ------------------------------------------------------------------ sinks
@@ -140,8 +174,3 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet", mode: st
         writer.option("header", True).option("escape", '"').csv(path)
     else:
         writer.parquet(path)
-
-
-def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType = STAGED_SCHEMA) -> DataFrame:
-    """Read staged CSV parts back with a typed schema."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
