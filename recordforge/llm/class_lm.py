@@ -26,6 +26,7 @@ CLASSES = 32  # beside the class of the end of a text, which comes last
 FREQUENT = 1 << 14  # words that take part in the exchange
 ROUNDS = 6
 UNKNOWN = -1
+PART_TOKENS = 1 << 19
 
 
 def tokenised(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFrame:
@@ -44,7 +45,7 @@ def tokenised(docs: DataFrame, held_out: Column, key: str, text: str) -> DataFra
                 seen = np.bincount(codes[learned], minlength=len(words))
                 yield pa.record_batch(
                     [pa.array([batch["key"].slice(first, len(run)).to_pylist()], pa.list_(batch["key"].type)), pa.array([held.to_pylist()]),
-                     pa.array([np.diff(bounds)]), pa.array([codes.view(np.uint8).reshape(-1, 4).T.tobytes()]),
+                     pa.array([np.diff(bounds)]), pa.array([pa.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)]),
                      pa.array([words.view(np.int64)], pa.list_(pa.int64())), pa.array([seen], pa.list_(pa.int64()))],
                     ["keys", "held", "sizes", "codes", "words", "counts"])
 
@@ -59,6 +60,15 @@ class Pack(NamedTuple):
     sizes: np.ndarray
     held: np.ndarray
 
+    def parts(self) -> Iterator[Pack]:
+        """The same texts in runs of about ``PART_TOKENS`` tokens; a text starts afresh, so each can be worked on by itself."""
+        ends, first = np.cumsum(self.sizes + 1), 0
+        while first < len(self.sizes):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + PART_TOKENS, side="right")))
+            yield Pack(self.codes[done - first:ends[last - 1] - last], self.sizes[first:last], self.held[first:last])
+            first = last
+
     def sequence(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Class of every token, ends of texts included, the class before it, and whether to learn from it.
 
@@ -75,8 +85,9 @@ class Pack(NamedTuple):
 
 
 def _pack(row: dict) -> Pack:
-    codes = np.ascontiguousarray(np.frombuffer(row["codes"], dtype=np.uint8).reshape(4, -1).T).view(np.int32).ravel()
-    return Pack(codes, np.array(row["sizes"], dtype=np.int64), np.array(row["held"], dtype=bool))
+    sizes = np.array(row["sizes"], dtype=np.int64)
+    planes = np.frombuffer(pa.decompress(row["codes"], 4 * int(sizes.sum()), "zstd", asbytes=True), dtype=np.uint8)
+    return Pack(np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel(), sizes, np.array(row["held"], dtype=bool))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -124,8 +135,11 @@ def exchange(packs: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.nda
     def count(assigned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def neighbours(row: dict) -> np.ndarray:
             place = _look_up(row["words"], frequent)
-            pack = _pack(row)
-            tokens, before, learned = pack.sequence(np.where(place >= 0, assigned[place] if size else 0, UNKNOWN))
+            of = np.where(place >= 0, assigned[place] if size else 0, UNKNOWN)
+            return sum(part_neighbours(pack, place, of) for pack in _pack(row).parts())
+
+        def part_neighbours(pack: Pack, place: np.ndarray, of: np.ndarray) -> np.ndarray:
+            tokens, before, learned = pack.sequence(of)
             word = np.full(len(tokens), -1)
             word[np.delete(np.arange(len(tokens)), np.cumsum(pack.sizes + 1) - 1)] = place[pack.codes]
             right = (word >= 0) & learned
@@ -214,7 +228,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     sizes = np.zeros((2, CLASSES + 1))
     for row in known.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
         sizes[:, row["class"]] = row["n"], row["types"]
-    sizes[:, CLASSES] = ends, 0
+    sizes[:, CLASSES] = ends, 0  # the end of a text is its own only word
 
     found = (packs.select("pack", F.posexplode("words").alias("at", "word")).join(known, "word")
              .groupBy("pack").agg(F.collect_list(F.struct("at", "n", "class")).alias("found"))
@@ -230,10 +244,13 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         return times, of
 
     def transitions(row: dict) -> np.ndarray:
-        pack = _pack(row)
-        now, before, learned = pack.sequence(spread(row, pack)[1])
-        kept = learned & (now >= 0)
-        return np.bincount(before[kept] * (CLASSES + 1) + now[kept], minlength=(CLASSES + 1) ** 2)
+        whole, total = _pack(row), np.zeros((CLASSES + 1) ** 2, dtype=np.int64)
+        _, of = spread(row, whole)
+        for pack in whole.parts():
+            now, before, learned = pack.sequence(of)
+            kept = learned & (now >= 0)
+            total += np.bincount(before[kept] * (CLASSES + 1) + now[kept], minlength=len(total))
+        return total
 
     columns = ["codes", "sizes", "held", "at", "n", "class"]
     moves = _summed(packs, columns, (CLASSES + 1) ** 2, transitions).reshape(CLASSES + 1, CLASSES + 1)
@@ -244,20 +261,22 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            pack = _pack(row)
-            times, of = spread(row, pack)
-            now, before, _ = pack.sequence(of)
-            is_end = now == CLASSES
-            n = np.full(len(now), ends)
-            n[~is_end] = times[pack.codes]
-            emitted = np.where(is_end, (ends + 1) / room[CLASSES], (n + 1) / room[now])
-            own = np.where(now == UNKNOWN, new_word[before], np.log10(step[before, now] * emitted))
-            base = np.log10((n + 1) / (tokens + types + 1))
-            start = np.cumsum(pack.sizes + 1) - pack.sizes - 1
-            add = lambda x: pa.array(np.add.reduceat(x, start))
-            yield pa.record_batch([pa.array(row["keys"], key_type), pa.array(row["held"]), pa.array(pack.sizes + 1),
-                                   add((n > 0).astype(np.int64)), add(base), add(own)],
-                                  [key, "held_out", "n_tokens", "n_known", "base_score", "score"])
+            whole, first = _pack(row), 0
+            times, of = spread(row, whole)
+            for pack in whole.parts():
+                now, before, _ = pack.sequence(of)
+                is_end = now == CLASSES
+                n = np.full(len(now), ends)
+                n[~is_end] = times[pack.codes]
+                own = np.where(now == UNKNOWN, new_word[before], np.log10(step[before, now] * (n + 1) / room[now]))
+                base = np.log10((n + 1) / (tokens + types + 1))
+                start = np.cumsum(pack.sizes + 1) - pack.sizes - 1
+                last = first + len(pack.sizes)
+                yield pa.record_batch(
+                    [pa.array(row["keys"][first:last], key_type), pa.array(pack.held), pa.array(pack.sizes + 1),
+                     *[pa.array(np.add.reduceat(x, start)) for x in ((n > 0).astype(np.int64), base, own)]],
+                    [key, "held_out", "n_tokens", "n_known", "base_score", "score"])
+                first = last
 
     kind = docs.schema[key].dataType
     key_type = pa.int64() if kind.simpleString() == "bigint" else pa.int32() if kind.simpleString() == "int" else pa.string()
