@@ -162,13 +162,14 @@ def similar_in_tree(probe: bytes, sets: list[bytes], percent: int = PERCENT) ->
 
 
 def _enough(shared: str, size: str, other: str, percent: int):
-    """Whether two sets share enough of their first n-grams to be similar.
+    """Whether two sets are near enough in size, and share enough of their first n-grams, to be similar.
 
     Similar sets of these sizes share ``overlap`` n-grams. The first of them stand early
     in both sets: all but those that fit behind the first n-grams of the larger set.
     """
     overlap = F.ceil(percent * (F.col(size) + F.col(other)) / (100 + percent))
-    return F.col(shared) > F.greatest(overlap - F.ceil(percent * F.greatest(size, other) / 100), F.lit(0))
+    alike = 100 * F.least(size, other) >= percent * F.greatest(size, other)
+    return alike & (F.col(shared) > overlap - F.ceil(percent * F.greatest(size, other) / 100))
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -227,6 +228,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     led = (candidates.filter(F.col("set_id") != F.col("leader.set_id"))
            .groupBy("set_id", "size", "leader").agg(F.count("*").alias("n"))
+           .filter(_enough("n", "size", "leader.size", percent))
            .filter(400 * F.col("n") > (100 - percent) * 3 * F.col("size"))  # three in four first n-grams; the rest comes later
            .groupBy("set_id").agg(F.max(F.struct("n", "leader.set_id"))["set_id"].alias("a")))
     links = work.keep(_similar(texts, work.keep(led.select("a", F.col("set_id").alias("b")), "led"), width, percent), "links")
