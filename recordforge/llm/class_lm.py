@@ -4,7 +4,7 @@ Every word belongs to one class, and a text is scored by how likely each class
 follows the one before and how likely the class emits the word. Classes come
 from exchange clustering: frequent words move, round by round, to the class
 that makes the training text likeliest; rarer words then join the class that
-fits their neighbours best. The corpus is tokenised once into packs of texts
+fits their neighbours best over the whole training text. The corpus is tokenised once into packs of texts
 whose words are numbered locally; all later passes work on those numbers.
 """
 
@@ -172,31 +172,45 @@ def exchange(packs: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _rare_classes(packs: DataFrame, frequent: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``word, class``: the class that best fits the neighbours of each other word, where it occurs most."""
+    """``word, class``: the class that best fits the neighbours of each other word, over all packs.
+
+    A context is the class before a word together with the class after it. Fits are
+    whole numbers, so their sums do not depend on how the texts are split into packs.
+    """
     share = np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
     prior = np.log((counts.sum(axis=0) + 1) / (counts.sum() + len(counts)))
+    contexts = (CLASSES + 1) * (CLASSES + 2)  # the last class after a word stands for another rare word
+    fits = np.stack([((share[:, c] - prior[c])[:, None] + np.append(share[c] - prior, 0.0)[None, :]).ravel() for c in range(CLASSES)])
+    fits = np.rint(fits * (1 << 20))
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             place = _look_up(row["words"], frequent)
             pack = _pack(row)
             tokens, before, learned = pack.sequence(np.where(place >= 0, classes[place] if len(classes) else 0, UNKNOWN))
-            following = np.where(np.append(tokens[1:], CLASSES) >= 0, np.append(tokens[1:], CLASSES), CLASSES + 1)
+            following = np.append(tokens[1:], CLASSES)
+            following[following == UNKNOWN] = CLASSES + 1
             at = np.flatnonzero((tokens == UNKNOWN) & learned)
             word = np.delete(np.arange(len(tokens)), np.cumsum(pack.sizes + 1) - 1)
-            code = pack.codes[np.searchsorted(word, at)]
-            best, chosen = np.full(len(place), -np.inf), np.zeros(len(place), dtype=np.int32)
-            context = before[at] * (CLASSES + 2) + following[at]
+            code = pack.codes[np.searchsorted(word, at)].astype(np.int64)
+            code, context = np.divmod(np.sort(code * contexts + before[at] * (CLASSES + 2) + following[at]), contexts)
+            first = np.flatnonzero(np.diff(code, prepend=-1))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(code)), pa.int32()), pa.array(context, pa.int16()))
+            yield pa.record_batch([pa.array(row["words"][code[first]]), lists], ["word", "contexts"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, context = batch.num_rows, batch["contexts"].flatten().to_numpy()
+            word = np.repeat(np.arange(size), batch["contexts"].value_lengths().to_numpy())
+            best, chosen = np.full(size, -np.inf), np.zeros(size, dtype=np.int32)
             for c in range(CLASSES):
-                fits = (share[:, c] - prior[c])[:, None] + np.append(share[c] - prior, 0.0)[None, :]
-                total = np.bincount(code, weights=fits.ravel()[context], minlength=len(place))
-                chosen, best = np.where(total > best, c, chosen), np.maximum(total, best)
-            found = np.flatnonzero((place < 0) & (row["counts"] > 0))
-            yield pa.record_batch([pa.array(row["words"][found]), pa.array(row["counts"][found]), pa.array(chosen[found].astype(np.int32))],
-                                  ["word", "n", "class"])
-
-    return (packs.select("codes", "sizes", "held", "words", "counts").mapInArrow(fit, "word long, n long, class int")
-            .groupBy("word").agg(F.max(F.struct("n", "class"))["class"].alias("class")))
+                total = np.bincount(word, weights=fits[c][context], minlength=size)
+                chosen, best = np.where(total > best, np.int32(c), chosen), np.maximum(total, best)
+            yield pa.record_batch([batch["word"], pa.array(chosen)], ["word", "class"])
+
+    found = packs.select("codes", "sizes", "held", "words").mapInArrow(neighbours, "word long, contexts array<short>")
+    return (found.repartition("word").groupBy("word").agg(F.flatten(F.collect_list("contexts")).alias("contexts"))
+            .mapInArrow(choose, "word long, class int"))
 
 
 def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:

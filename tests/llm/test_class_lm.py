@@ -40,6 +40,20 @@ def test_classes_predict_held_out_texts_better_than_counts(spark):
     assert gain == pytest.approx(math.log10(2), abs=0.06)
 
 
+def test_scores_do_not_depend_on_how_texts_are_packed(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "FREQUENT", 40)
+    dice = random.Random(8)
+    frequent, rare = ([f"{kind}{i}" for i in range(n)] for kind, n in (("f", 40), ("r", 60)))
+    texts = [(i, " ".join(dice.choice(rare if dice.random() < 0.2 else frequent[i % 4::4]) for _ in range(40))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+
+    def scores(size):
+        monkeypatch.setattr(class_lm, "PACK_BYTES", size)
+        return {r["doc_id"]: r["score"] for r in score_texts(docs, held()).collect()}
+
+    assert scores(500) == pytest.approx(scores(1 << 24), abs=1e-9)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, held()).count() == 0
