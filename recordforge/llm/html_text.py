@@ -9,7 +9,6 @@ as menus, notices, adverts and the like never count as content.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -28,11 +27,18 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea".split())
 APART = UNSEEN | frozenset("nav footer aside form button dialog menu search".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark an element as something other than the article.
+WHOLE = frozenset("html body main article".split())  # hold the content, whatever their names say about the page
+#: A class, id or role that marks an element as something other than the article.
 APART_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies
     consent notice popup modal overlay sidebar complementary menu nav navbar navigation breadcrumb breadcrumbs pagination pager
     footer contentinfo comment comments respond disqus share sharing social related newsletter subscribe subscription signup
-    search dialog alert""".split())
+    search dialog alert top-ad ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle banner-ad sidebar-ad cookie-banner
+    cookie-bar cookie-consent cookie-notice consent-banner main-nav main-menu main-navigation site-nav site-navigation nav-menu
+    nav-links primary-menu primary-navigation post-navigation site-footer page-footer main-footer left-sidebar right-sidebar
+    sidebar-left sidebar-right widget-area comment-list comment-form comment-section comments-area comments-section related-posts
+    related-articles related-stories share-buttons share-bar social-links social-share social-media newsletter-signup
+    newsletter-form search-form search-box search-bar""".split())
+HEADER_NAMES = frozenset("header site-header main-header masthead".split())
 
 
 class Node:
@@ -66,9 +72,10 @@ class _Builder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
-        named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()
-        apart = tag in APART or "hidden" in values or bool(APART_NAMES.intersection(re.findall("[a-z]+", named)))
-        if tag == "header" or "header" in re.findall("[a-z]+", named):
+        named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().replace("_", "-")
+        names = frozenset() if tag in WHOLE else frozenset(named.split())
+        apart = tag in APART or "hidden" in values or not APART_NAMES.isdisjoint(names)
+        if tag == "header" or not HEADER_NAMES.isdisjoint(names):
             apart = apart or not any(t in ("article", "main") for t, _ in self.open)
         if tag in ("br", "td", "th", "img"):
             self.parts.append(" ")

@@ -17,6 +17,12 @@ def test_template_and_marked_parts_go_and_content_stays():
             assert text == f"Title {i}\nFirst & bold text {i} next\nSecond {i * 7}"
 
 
+def test_names_that_only_contain_a_marking_word_keep_their_text():
+    html = ("<body class='single no-sidebar'><main id=search><div class='has-banner'><article class='post comments comments-open'><p>Story"
+            "</article></div></main><div class='site-footer'>Imprint</div></body>")
+    assert main_texts([html]) == ["Story"]
+
+
 def test_copies_of_one_article_are_not_a_template():
     assert set(main_texts([page(i, "<p>One story</p><p>Its end</p>") for i in range(20)])) == {"One story\nIts end"}
 
