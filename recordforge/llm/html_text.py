@@ -26,6 +26,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     table tbody tfoot thead tr ul""".split())
 UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea".split())
 APART = UNSEEN | frozenset("nav footer aside form button dialog menu search".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 WHOLE = frozenset("html body main article".split())  # hold the content, whatever their names say about the page
 #: A class, id or role that marks an element as something other than the article.
@@ -151,39 +152,26 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
     return pairs
 
 
-def blocks(node: Node) -> list[Node]:
-    """Text blocks in page order outside elements that stand apart."""
-    out, todo = [], [node]
+def _content(root: Node) -> list[Node]:
+    """Text blocks of all ``article`` elements and of headings before them in the same ``main``, else of ``main``, else of the page."""
+    found, todo = [], [(root, None, False, False)]
     while todo:
-        node = todo.pop()
+        node, main, article, heading = todo.pop()
         if node.text:
-            out.append(node)
+            found.append((node, main, article, heading))
         elif not node.apart:
-            todo.extend(reversed(node.children))
-    return out
-
-
-def _article(root: Node) -> Node:
-    """The ``article`` element with most text, else ``main``, else the page."""
-    found: dict[str, list[Node]] = {"article": [], "main": []}
-    todo = [root]
-    while todo:
-        node = todo.pop()
-        if node.tag in found and not node.apart:
-            found[node.tag].append(node)
-        if not node.apart:
-            todo.extend(node.children)
-    size = lambda node: sum(len(b.text) for b in blocks(node))
-    for tag in ("article", "main"):
-        if best := max(found[tag], key=size, default=None):
-            return best if size(best) else root
-    return root
+            main, article, heading = node if node.tag == "main" else main, article or node.tag == "article", heading or node.tag in HEADINGS
+            todo.extend((child, main, article, heading) for child in reversed(node.children))
+    last = {main: i for i, (_, main, article, _) in enumerate(found) if article}
+    if last:
+        return [node for i, (node, main, article, heading) in enumerate(found) if article or heading and main and i < last.get(main, 0)]
+    return [node for node, main, _, _ in found if main] or [node for node, *_ in found]
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
     """Main text of pages that share a host, blocks joined by line breaks."""
     trees = [parse(html) for html in pages]
-    content = [blocks(_article(tree)) for tree in trees]
+    content = [_content(tree) for tree in trees]
     different: dict[str, int] = {}  # pages with one article between them say nothing about the template
     for i, found in enumerate(content):
         if found:

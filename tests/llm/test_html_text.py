@@ -23,6 +23,12 @@ def test_names_that_only_contain_a_marking_word_keep_their_text():
     assert main_texts([html]) == ["Story"]
 
 
+def test_all_articles_and_the_headline_before_them_are_kept():
+    html = ("<h2>Site</h2><main><h1>Headline</h1><p>Teaser</p><article><p>Part one</article><article><p>Part two, longer</article>"
+            "<h2>More</h2></main><aside><article>Other</article></aside>")
+    assert main_texts([html]) == ["Headline\nPart one\nPart two, longer"]
+
+
 def test_copies_of_one_article_are_not_a_template():
     assert set(main_texts([page(i, "<p>One story</p><p>Its end</p>") for i in range(20)])) == {"One story\nIts end"}
 
