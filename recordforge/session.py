@@ -71,9 +71,9 @@ def lineage_cut(df: DataFrame, name: str = "stage") -> DataFrame:
 class Workspace:
     """Intermediate tables of one run, in a fresh shared folder; each can be dropped once no later step reads it."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, parent: str | None = None):
         self.spark = spark
-        self.root = run_dir(spark, name)
+        self.root = f"{parent}/{name}-{uuid.uuid4().hex[:12]}" if parent else run_dir(spark, name)
 
     def keep(self, df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
         """Write ``df`` as table ``name`` and read it back."""
