@@ -24,9 +24,10 @@ MARGIN = 24  # words kept on either side of hits
 _ODD = np.random.default_rng(77).integers(1, 1 << 62, size=(len(MASKS), 16), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def seeds(words: np.ndarray, bounds: np.ndarray, masks: tuple[str, ...] = MASKS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, where in ``words`` its seeds start and their hashes. Seeds do not cross texts."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
+        number = MASKS.index(mask) if mask in MASKS else 0
         at = np.arange(max(0, len(words) - len(mask) + 1))
         at = at[at + len(mask) <= np.repeat(bounds[1:], np.diff(bounds))[at]]
         total = np.zeros(len(at), dtype=np.uint64)
@@ -37,13 +38,14 @@ def seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, n
 
 
 def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item``, its ``words``, and its ``seeds`` with their offsets. Texts shorter than a mask have none."""
+    """``item``, its ``words``, and its ``seeds`` with their offsets. A text shorter than a mask is one seed as a whole."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, run in slices(batch[1]):
                 for i, content in enumerate(run):
                     words, bounds = text_words([content], NO_PUNCTUATION)
-                    found = [{"hash": h, "at": a} for at, hashes in seeds(words, bounds)
+                    masks = MASKS if len(words) >= len(MASKS[0]) else ("1" * len(words),) if len(words) else ()
+                    found = [{"hash": h, "at": a} for at, hashes in seeds(words, bounds, masks)
                              for h, a in zip(hashes.view(np.int64).tolist(), at.tolist())]
                     yield pa.record_batch([batch[0].slice(first + i, 1), pa.array([words.view(np.int64)], pa.list_(pa.int64())),
                                            pa.array([found], pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())])))],
@@ -53,7 +55,7 @@ def benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     return items.select(key, text).mapInArrow(hashed, f"item {kind}, words array<long>, seeds array<struct<hash:long,at:int>>")
 
 
-def _stretches(docs: DataFrame, bits: np.ndarray, key: str, text: str) -> DataFrame:
+def _stretches(docs: DataFrame, bits: np.ndarray, masks: tuple[str, ...], key: str, text: str) -> DataFrame:
     """Runs of words around possible hits: ``key``, ``start`` (index of the first word), ``words``, ``hits``."""
     hit_kind = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))
 
@@ -62,9 +64,17 @@ def _stretches(docs: DataFrame, bits: np.ndarray, key: str, text: str) -> DataFr
             for first, run in slices(batch[1]):
                 words, bounds = text_words(run, NO_PUNCTUATION)
                 hits = []
-                for at, hashes in seeds(words, bounds):
+                for mask, (at, hashes) in zip(masks, seeds(words, bounds, masks)):
                     kept = may_contain(bits, hashes)
-                    hits.append((at[kept], hashes[kept]))
+                    at, hashes = at[kept], hashes[kept]
+                    if mask not in MASKS:  # a whole short text is the same wherever it stands: its first place in a document is enough
+                        owner = np.searchsorted(bounds, at, side="right") - 1
+                        order = np.lexsort((at, hashes, owner))
+                        at, hashes, owner = at[order], hashes[order], owner[order]
+                        fresh = np.ones(len(at), dtype=bool)
+                        fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+                        at, hashes = at[fresh], hashes[fresh]
+                    hits.append((at, hashes))
                 at, hashes = map(np.concatenate, zip(*hits))
                 order = np.argsort(at, kind="stable")
                 at, hashes = at[order], hashes[order].view(np.int64)
@@ -109,13 +119,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 12, key: str
 
     One row, the longest overlap, for each text and item that share at least
     ``least`` words in a row, of which one in four may be replaced where the
-    others hold. Case and punctuation do not matter. Null, empty and very short
-    texts match nothing; repeated rows count once.
+    others hold. Items of fewer words count where a text holds them whole, word for
+    word. Case and punctuation do not matter. Null and empty texts match nothing;
+    repeated rows count once.
     """
     work = Workspace(docs.sparkSession, "leaks")
     items = work.keep(benchmark_seeds(benchmark, item_key, item_text).withColumn("item_row", F.monotonically_increasing_id()), "items")
     hashes = items.select("item_row", F.inline("seeds")).select("item_row", "hash", F.col("at").alias("item_at"))
-    found = _stretches(docs, bloom_filter(hashes, "hash"), key, text).withColumn("stretch", F.monotonically_increasing_id())
+    short = items.select(F.size("words").alias("n")).filter(F.col("n").between(1, len(MASKS[0]) - 1)).distinct().collect()
+    masks = (*MASKS, *("1" * row["n"] for row in short))
+    found = _stretches(docs, bloom_filter(hashes, "hash"), masks, key, text).withColumn("stretch", F.monotonically_increasing_id())
     found = work.keep(found, "stretches")
     lines = (found.select("stretch", F.inline("hits")).join(hashes, "hash")
              .select("stretch", "item_row", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
@@ -130,7 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 12, key: str
              .join(items.select("item_row", "item", F.col("words").alias("right")), "item_row")
              .withColumn("overlap", overlap("left", "right", "shift")))
     best = F.max(F.struct("overlap.n_words", "overlap.n_equal", (-(F.col("from") + F.col("overlap.start"))).alias("at")))
-    return (pairs.filter(F.col("overlap.n_words") >= least).groupBy("key", "item").agg(best.alias("best"))
+    whole = (F.size("right") < least) & (F.col("overlap.n_equal") == F.size("right"))
+    return (pairs.filter((F.col("overlap.n_words") >= least) | whole).groupBy("key", "item").agg(best.alias("best"))
             .select(F.col("key").alias(key), F.col("item").alias(item_key), (-F.col("best.at")).alias("first_word"),
                     "best.n_words", "best.n_equal"))
 
