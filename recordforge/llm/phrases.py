@@ -5,10 +5,10 @@ lead columns, padded where the piece ends. Only these longest windows are counte
 ROLLUP over their columns then adds up ever shorter prefixes, and since each occurrence of
 a phrase is the prefix of exactly one window, that counts the phrases of every length.
 
-A window also ends where no frequent phrase can go on, at a word or a pair of words that
-is rare in all texts. Most windows then are a single word, and equal ones are added up
-before they leave their task. Rare words and pairs are told from frequent ones by a filter
-of fixed size, which may let rare ones through but never holds a frequent one back.
+A window also ends where no frequent phrase can go on, at a run of up to three words that
+is rare in all texts. Most windows then are short, and equal ones are added up before they
+leave their task. Rare runs are told from frequent ones by a filter of fixed size, which may
+let rare ones through but never holds a frequent one back.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from recordforge.session import Workspace
 LONGEST = 5
 LEAST = 100
 TOP = 2000
+COUNTER_BITS = 30
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _ENDS_PIECE = np.zeros(256, dtype=bool)
@@ -71,26 +72,63 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[str], np.ndarray
             at = end
 
 
-def _grams(groups: list[str], hashes: np.ndarray, group: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every word within its group, and of every word with the next one of its piece (0 at its end)."""
+def _grams(groups: list[str], hashes: np.ndarray, group: np.ndarray, goes_on: np.ndarray) -> list[np.ndarray]:
+    """For every word within its group the counters of the word, and of it with the next one and the next two (-1 where its piece ends)."""
     salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in groups], dtype=np.uint64)
-    words = mix(hashes ^ salts[group]) if len(hashes) else hashes
-    pairs = np.zeros_like(words)
-    pairs[:-1] = mix(words[:-1] * np.uint64(3) + hashes[1:])
-    return words, np.where(goes_on, pairs, np.uint64(0))
+    gram, whole = mix(hashes ^ salts[group]) if len(hashes) else hashes, np.ones(len(hashes), dtype=bool)
+    grams = [(gram >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+    for k in (1, 2):
+        gram, whole = gram.copy(), whole & np.append(goes_on[k - 1:], np.zeros(k - 1, dtype=bool))[:len(hashes)]
+        gram[:-k] = mix(gram[:-k] * np.uint64(3) + hashes[k:])
+        grams.append(np.where(whole, (gram >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), -1))
+    return grams
 
 
 def _frequent(texts: DataFrame, least: int) -> np.ndarray:
-    """A filter that holds every word and every pair of words found ``least`` times or more in a group."""
+    """A filter that holds every run of one to three words found ``least`` times or more in a group.
+
+    Runs are counted by hash in 2^``COUNTER_BITS`` counters. Runs that share a counter only let
+    each other through. A slice of text sends its counts as two small numbers each, packed by
+    the part of the counters that they belong to.
+    """
+    low = 1 << 16
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, groups, _, hashes, group, goes_on in _words(batch):
-                words, pairs = _grams(groups, hashes, group, goes_on)
-                grams, counts = np.unique(np.concatenate((words, pairs[goes_on])), return_counts=True)
-                yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+                grams, counts = np.unique(np.concatenate(_grams(groups, hashes, group, goes_on)), return_counts=True)
+                grams, counts = grams[grams >= 0], np.minimum(counts[grams >= 0], least)
+                places, first = np.unique(grams >> 16, return_index=True)
+                yield pa.record_batch([pa.array(places, pa.int32()), _packed((grams % low).astype(np.uint16), first),
+                                       _packed(counts.astype(np.uint16), first)], ["place", "grams", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, counters = None, np.zeros(low)
+
+        def often() -> pa.RecordBatch:
+            found = np.flatnonzero(counters >= least) if place is not None else np.empty(0, dtype=np.int64)
+            return pa.record_batch([pa.array(_filter_hash(found + (place or 0) * low).view(np.int64))], ["gram"])
+
+        for batch in batches:
+            for own, grams, counts in zip(*(batch[c].to_pylist() for c in ("place", "grams", "counts"))):
+                if own != place:
+                    yield often()
+                    place, counters = own, np.zeros(low)
+                counters[np.frombuffer(grams, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.uint16)
+        yield often()
+
+    counted = texts.mapInArrow(count, "place int, grams binary, counts binary").repartition("place").sortWithinPartitions("place")
+    return bloom_filter(counted.mapInArrow(add, "gram long"), "gram")
+
+
+def _packed(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Runs of numbers, each from its entry in ``first`` to the next, as binary values."""
+    offsets = np.append(first, len(numbers)) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(numbers)])
+
 
-    counts = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return bloom_filter(counts.filter(F.col("n") >= least), "gram")
+def _filter_hash(grams: np.ndarray) -> np.ndarray:
+    return mix(grams.astype(np.uint64) + np.uint64(1))
 
 
 def _window_counts(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
@@ -100,24 +138,24 @@ def _window_counts(texts: DataFrame, frequent: np.ndarray, longest: int) -> Data
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, groups, starts, hashes, group, goes_on in _words(batch):
-                words, pairs = _grams(groups, hashes, group, goes_on)
-                if not len(words):
+                if not len(hashes):
                     continue
-                known = may_contain(frequent, words)
-                goes_on = goes_on & may_contain(frequent, pairs)
+                grams = _grams(groups, hashes, group, goes_on)
+                known, pair, triple = (may_contain(frequent, _filter_hash(g)) & (g >= 0) for g in grams)
                 _, first, number = np.unique(hashes[known], return_index=True, return_inverse=True)
                 vocabulary = pa.array(["", *(_WORD.match(data, at).group().lower().decode() for at in starts[known][first].tolist())])
-                ids = np.zeros(len(words) + longest, dtype=np.int64)
-                ids[:len(words)][known] = number + 1
+                ids = np.zeros(len(hashes) + longest, dtype=np.int64)
+                ids[:len(hashes)][known] = number + 1
                 # Equal windows get equal numbers: first by group and first word, then word by word for those that go on.
-                _, window = np.unique(group * len(vocabulary) + ids[:len(words)], return_inverse=True)
-                length, on, top = np.ones(len(words), dtype=np.int64), np.flatnonzero(known), int(window.max()) + 1
+                _, window = np.unique(group * len(vocabulary) + ids[:len(hashes)], return_inverse=True)
+                length, on, top = np.ones(len(hashes), dtype=np.int64), np.flatnonzero(known), int(window.max()) + 1
                 for k in range(1, longest):
-                    on = on[goes_on[on + k - 1]]
+                    on = on[pair[on + k - 1]]
+                    on = on[triple[on + k - 2]] if k > 1 else on
                     longer, number = np.unique(window[on] * len(vocabulary) + ids[on + k], return_inverse=True)
                     window[on], length[on], top = top + number, k + 1, top + len(longer)
                 counts, example = np.bincount(window, minlength=top), np.zeros(top, dtype=np.int64)
-                example[window] = np.arange(len(words))
+                example[window] = np.arange(len(hashes))
                 example, counts = example[counts > 0], counts[counts > 0]
                 leads = [vocabulary.take(pa.array(np.where(length[example] > k, ids[example + k], 0))) for k in range(longest)]
                 yield pa.record_batch([pa.array(groups).take(pa.array(group[example])), *leads, pa.array(counts)], ["part", *columns, "n"])
