@@ -66,6 +66,25 @@ def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -
     return likely.withColumn("SCORE", score(F.col("A"), F.col("B"))).filter(F.col("SCORE") >= threshold)
 
 
+def similar_to_known(values: DataFrame, known: DataFrame, key_cols, col: str, threshold: int, keep=()) -> DataFrame:
+    """Pairs of a new and a known value of ``col`` within equal ``key_cols`` whose score reaches ``threshold``.
+
+    Only known values of the blocks that new ones are in take part, dealt into buckets, so a
+    crowded block spreads over many tasks. Output: key columns, ``A`` (new), ``B`` (known), ``SCORE`` and the
+    ``keep`` columns of ``known``.
+    """
+    key_cols = list(key_cols)
+    new = values.select(*key_cols, F.col(col).alias("A")).distinct()
+    old = known.select(*key_cols, F.col(col).alias("B"), *keep).join(new.select(*key_cols).distinct(), key_cols, "left_semi")
+    sizes = old.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / BUCKET_VALUES).cast("int").alias("_n"))
+    left = new.join(sizes, key_cols).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).withColumn("_ca", character_counts(F.col("A")))
+    right = old.join(sizes, key_cols).withColumn("_i", F.pmod(F.xxhash64("B"), "_n").cast("int")).withColumn("_cb", character_counts(F.col("B")))
+    likely = (left.drop("_n").join(right.drop("_n"), key_cols + ["_i"])
+              .filter(length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold)))
+    return (likely.withColumn("SCORE", score(F.least("A", "B"), F.greatest("A", "B"))).filter(F.col("SCORE") >= threshold)
+            .select(*key_cols, "A", "B", "SCORE", *keep))
+
+
 def all_value_pairs(values: DataFrame, key_cols, col: str) -> DataFrame:
     """Every pair of distinct values within equal keys, scored; for callers that must see every pair."""
     key_cols = list(key_cols)
@@ -127,6 +146,29 @@ def with_house_number(records: DataFrame) -> DataFrame:
     return records.withColumn("HOUSE", F.when(house != "", house))
 
 
+def _listing(name, address):
+    return F.struct(F.col(name).alias("ENTITY"), F.col(address).alias("ADDRESS"), "CITY", "ZIPCODE")
+
+
+def _both_links(pairs_of, *tables: DataFrame) -> DataFrame:
+    """``ONE, OTHER, SCORE``: listings linked by name at one address, and by address under one name and house number."""
+    names = pairs_of(*tables, SITE, "ENTITY")
+    addresses = pairs_of(*[with_house_number(t).filter(F.col("HOUSE").isNotNull()) for t in tables], NAME_SITE, "ADDRESS")
+    rest = [c for c in names.columns if c not in (*SITE, "A", "B", "SCORE")]
+    return (names.select(_listing("A", "ADDRESS").alias("ONE"), _listing("B", "ADDRESS").alias("OTHER"), "SCORE", *rest)
+            .unionByName(addresses.select(_listing("ENTITY", "A").alias("ONE"), _listing("ENTITY", "B").alias("OTHER"), "SCORE", *rest)))
+
+
+def listing_links(listings: DataFrame, threshold: int = 70) -> DataFrame:
+    """``ONE, OTHER, SCORE`` for each two different listings (name, address, city, ZIP) that are linked."""
+    return _both_links(lambda t, keys, col: similar_value_pairs(t, keys, col, threshold), listings)
+
+
+def known_listing_links(listings: DataFrame, known: DataFrame, threshold: int = 70, keep=()) -> DataFrame:
+    """``ONE, OTHER, SCORE`` for each listing and each known one linked with it or equal to it, with the known one's ``keep`` columns."""
+    return _both_links(lambda t, k, keys, col: similar_to_known(t, k, keys, col, threshold, keep), listings, known)
+
+
 def name_links(records: DataFrame, threshold: int = 70) -> DataFrame:
     """Record pairs at one address whose names score at least ``threshold``; exact repeats included."""
     vp = similar_value_pairs(records, SITE, "ENTITY", threshold)

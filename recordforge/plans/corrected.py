@@ -106,6 +106,12 @@ def stage_checksum(df: DataFrame, stage: str) -> DataFrame:
                   .alias("CHECKSUM")).select(F.lit(stage).alias("STAGE"), "ROWS", "CHECKSUM")
 
 
+def mastered_listings(cleaned: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The different listings behind the master, each with the ID of its business."""
+    return (corrected_records(cleaned).join(lineage.select("FILE_NAME", "ROW_NO", "ID"), ["FILE_NAME", "ROW_NO"])
+            .groupBy(*VALUE).agg(F.min("ID").alias("ID")))
+
+
 class LoadDoesNotReconcile(RuntimeError):
     """Raised when input records are not exactly the quarantined plus the mastered ones."""
 
@@ -123,7 +129,12 @@ def reconcile(raw: DataFrame, quarantine: DataFrame, lineage: DataFrame) -> Data
 
 def run_corrected(spark: SparkSession, tables_dir: str, out_dir: str, threshold: int = 70, max_iter: int = 60):
     """Run the corrected job, writing ``quarantine/``, ``master/`` and ``lineage/`` under ``out_dir``."""
-    cleaned = corrected_cleaned(spark, tables_dir)
+    return build_master(corrected_cleaned(spark, tables_dir), out_dir, threshold, max_iter)
+
+
+def build_master(cleaned: DataFrame, out_dir: str, threshold: int = 70, max_iter: int = 60):
+    """Master, lineage and quarantine of cleaned records, written under ``out_dir``."""
+    spark = cleaned.sparkSession
     quarantine = C.quarantine_incomplete(cleaned)
     S.write_table(quarantine, f"{out_dir}/quarantine")
     groups = record_groups(corrected_records(cleaned), threshold, max_iter)
