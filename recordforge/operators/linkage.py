@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordforge.functions.similarity import length_compatible, score
+from recordforge.session import lineage_cut
 
 BUCKET_VALUES = 64
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 "
@@ -66,25 +67,48 @@ def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -
     return likely.withColumn("SCORE", score(F.col("A"), F.col("B"))).filter(F.col("SCORE") >= threshold)
 
 
-def similar_to_known(values: DataFrame, known: DataFrame, key_cols, col: str, threshold: int, keep=()) -> DataFrame:
-    """Pairs of a new and a known value of ``col`` within equal ``key_cols`` whose score reaches ``threshold``.
+def _met_known(values: DataFrame, known: DataFrame, key_cols: list[str], col: str, keep=()) -> DataFrame:
+    """Each new value ``A`` with each known value ``B`` of its block, and the characters that both hold.
 
     Only known values of the blocks that new ones are in take part, dealt into buckets, so a
-    crowded block spreads over many tasks. Output: key columns, ``A`` (new), ``B`` (known), ``SCORE`` and the
-    ``keep`` columns of ``known``.
+    crowded block spreads over many tasks.
     """
-    key_cols = list(key_cols)
     new = values.select(*key_cols, F.col(col).alias("A")).distinct()
     old = known.select(*key_cols, F.col(col).alias("B"), *keep).join(new.select(*key_cols).distinct(), key_cols, "left_semi")
     sizes = old.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / BUCKET_VALUES).cast("int").alias("_n"))
     left = new.join(sizes, key_cols).withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))).withColumn("_ca", character_counts(F.col("A")))
     right = old.join(sizes, key_cols).withColumn("_i", F.pmod(F.xxhash64("B"), "_n").cast("int")).withColumn("_cb", character_counts(F.col("B")))
-    likely = (left.drop("_n").join(right.drop("_n"), key_cols + ["_i"])
-              .filter(length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold)))
+    return left.drop("_n").join(right.drop("_n"), key_cols + ["_i"])
+
+
+def similar_to_known(values: DataFrame, known: DataFrame, key_cols, col: str, threshold: int, keep=()) -> DataFrame:
+    """Pairs of a new and a known value of ``col`` within equal ``key_cols`` whose score reaches ``threshold``.
+
+    Output: key columns, ``A`` (new), ``B`` (known), ``SCORE`` and the ``keep`` columns of ``known``.
+    """
+    likely = _met_known(values, known, list(key_cols), col, keep).filter(
+        length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold))
     return (likely.withColumn("SCORE", score(F.least("A", "B"), F.greatest("A", "B"))).filter(F.col("SCORE") >= threshold)
             .select(*key_cols, "A", "B", "SCORE", *keep))
 
 
+def highest_scores(values: DataFrame, known: DataFrame, key_cols, col: str) -> DataFrame:
+    """Key columns, ``A`` and ``SCORE``: the highest score of each new value with any known value of its block.
+
+    The known value that shares most characters is scored first. Another one is scored
+    only if its shared characters allow more.
+    """
+    key_cols = list(key_cols)
+    shared = F.aggregate(F.zip_with("_ca", "_cb", lambda a, b: F.least(a, b)), F.lit(0), lambda a, b: a + b)
+    limit = F.when(F.col("A") == F.col("B"), 100.0).otherwise(200 * shared / (F.length("A") + F.length("B")))
+    pairs = _met_known(values, known, key_cols, col).select(*key_cols, "A", "B", limit.alias("LIMIT"))
+    scored = F.when(F.col("B").isNotNull(), score(F.least("A", "B"), F.greatest("A", "B")))
+    first = pairs.groupBy(*key_cols, "A").agg(F.max_by("B", F.struct("LIMIT", "B")).alias("B")).withColumn("SCORE", scored).drop("B")
+    first = lineage_cut(first, "first_scores")
+    others = pairs.join(first, key_cols + ["A"]).filter(F.col("LIMIT") >= F.col("SCORE") + 0.5).withColumn("SCORE", scored)
+    return first.unionByName(others.select(*first.columns)).groupBy(*key_cols, "A").agg(F.max("SCORE").alias("SCORE"))
+
+
 def all_value_pairs(values: DataFrame, key_cols, col: str) -> DataFrame:
     """Every pair of distinct values within equal keys, scored; for callers that must see every pair."""
     key_cols = list(key_cols)
@@ -169,6 +193,14 @@ def known_listing_links(listings: DataFrame, known: DataFrame, threshold: int =
     return _both_links(lambda t, k, keys, col: similar_to_known(t, k, keys, col, threshold, keep), listings, known)
 
 
+def best_known_scores(listings: DataFrame, known: DataFrame) -> DataFrame:
+    """``ONE, SCORE``: the highest score, however low, of each listing with the known ones it can be compared with."""
+    house = lambda t: with_house_number(t).filter(F.col("HOUSE").isNotNull())
+    names = highest_scores(listings, known, SITE, "ENTITY").select(_listing("A", "ADDRESS").alias("ONE"), "SCORE")
+    addresses = highest_scores(house(listings), house(known), NAME_SITE, "ADDRESS").select(_listing("ENTITY", "A").alias("ONE"), "SCORE")
+    return names.unionByName(addresses).groupBy("ONE").agg(F.max("SCORE").alias("SCORE"))
+
+
 def name_links(records: DataFrame, threshold: int = 70) -> DataFrame:
     """Record pairs at one address whose names score at least ``threshold``; exact repeats included."""
     vp = similar_value_pairs(records, SITE, "ENTITY", threshold)

@@ -79,15 +79,19 @@ def _survivor_key():
     return F.struct((-F.length("ENTITY")).alias("k0"), "ENTITY", "ADDRESS", "CITY", "ZIPCODE", "_id")
 
 
-def master_and_lineage(groups: DataFrame):
-    """Master rows per group and the lineage from master ID to member records."""
-    per_group = groups.groupBy("group").agg(
+def survivors(groups: DataFrame, key: str) -> DataFrame:
+    """One master row for each ``key`` among grouped records, without an ID; ``_survivor`` is the record it shows."""
+    per_group = groups.groupBy(key).agg(
         F.min_by(F.struct(*VALUE, "_id"), _survivor_key()).alias("s"),
         F.array_sort(F.collect_set("FILE_NAME")).alias("SOURCES"),
         F.count(F.lit(1)).alias("COUNT_OCCURRENCES"))
-    flat = per_group.select("group", *[F.col(f"s.{c}").alias(c) for c in VALUE],
+    return per_group.select(key, *[F.col(f"s.{c}").alias(c) for c in VALUE],
                             F.col("s._id").alias("_survivor"), "SOURCES", "COUNT_OCCURRENCES")
-    numbered = lineage_cut(number_rows(flat, VALUE + ["group"], "ID"), "master")
+
+
+def master_and_lineage(groups: DataFrame):
+    """Master rows per group and the lineage from master ID to member records."""
+    numbered = lineage_cut(number_rows(survivors(groups, "group"), VALUE + ["group"], "ID"), "master")
     master = numbered.select("ID", *VALUE, "SOURCES", "COUNT_OCCURRENCES")
     lineage = groups.join(numbered.select("group", "ID", "_survivor"), "group").select(
         "ID", "FILE_NAME", "ROW_NO", (F.col("_id") == F.col("_survivor")).alias("IS_SURVIVOR"))
