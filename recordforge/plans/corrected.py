@@ -89,6 +89,14 @@ def survivors(groups: DataFrame, key: str) -> DataFrame:
                             F.col("s._id").alias("_survivor"), "SOURCES", "COUNT_OCCURRENCES")
 
 
+def businesses(records: DataFrame, threshold: int = 70, max_iter: int = 60) -> DataFrame:
+    """The businesses of complete records, by ``group`` and without IDs.
+
+    Linked records always share city and ZIP, so those of some places can be grouped without all others.
+    """
+    return survivors(record_groups(records, threshold, max_iter), "group").drop("_survivor")
+
+
 def master_and_lineage(groups: DataFrame):
     """Master rows per group and the lineage from master ID to member records."""
     numbered = lineage_cut(number_rows(survivors(groups, "group"), VALUE + ["group"], "ID"), "master")
