@@ -33,7 +33,7 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     filters and join keys from being rewritten into copies of those chains
     and lets every later stage read the cleaned columns directly.
     """
-    return lineage_cut(C.cleaned_rows(S.ingest_sources(spark, tables_dir)), "cleaned")
+    return lineage_cut(C.cleaned_rows(S.spread(S.ingest_sources(spark, tables_dir))), "cleaned")
 
 
 def complete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def run_baseline(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
         number += 1
     run = f"{out_dir}/runs/{version}-{number}"
     if not path_exists(spark, f"{run}/cleaned/_SUCCESS"):
-        S.write_table(C.cleaned_rows(S.ingest_sources(spark, tables_dir)), f"{run}/cleaned", "parquet", "overwrite")
+        S.write_table(C.cleaned_rows(S.spread(S.ingest_sources(spark, tables_dir))), f"{run}/cleaned", "parquet", "overwrite")
     rows = C.complete_rows(spark.read.parquet(f"{run}/cleaned"))
     for batch, frame in enumerate(batch_frames(rows), 1):
         S.write_table(frame.drop("BATCH"), f"{run}/staging/BATCH={batch}", "parquet", "overwrite")
@@ -188,7 +188,7 @@ def clean_entity_job(spark, tables_dir):
 def cleaned_snapshot_job(spark, tables_dir):
     """Write the cleaned snapshot (overwrite) and return it as read back."""
     path = f"{run_dir(spark, 'cleaned_snapshot')}/cleaned"
-    S.write_table(C.cleaned_rows(S.ingest_sources(spark, tables_dir)), path, "parquet", "overwrite")
+    S.write_table(C.cleaned_rows(S.spread(S.ingest_sources(spark, tables_dir))), path, "parquet", "overwrite")
     return spark.read.parquet(path)
 
 

@@ -27,7 +27,7 @@ VALUE = ["ENTITY", "ADDRESS", "CITY", "ZIPCODE"]
 def corrected_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected cleaning of both feeds, materialized once for the stages that filter and join on it."""
     raw = S.ingest_sources(spark, tables_dir, sentinels=False)
-    return lineage_cut(C.clean_corrected(raw), "corrected")
+    return lineage_cut(C.clean_corrected(S.spread(raw)), "corrected")
 
 
 def corrected_records(cleaned: DataFrame) -> DataFrame:
@@ -158,20 +158,32 @@ def build_master(cleaned: DataFrame, out_dir: str, threshold: int = 70, max_iter
 
 
 def impute_from_master(quarantine: DataFrame, records: DataFrame) -> DataFrame:
-    """Fill the one missing field when the other three identify exactly one value among complete records."""
-    single = quarantine.filter(F.size("MISSING") == 1).withColumn("FIELD", F.col("MISSING")[0])
-    parts = []
-    for field in FIELDS:
-        others = [f for f in FIELDS if f != field]
-        known = (records.groupBy(*others)
-                 .agg(F.count_distinct(field).alias("_n"), F.min(field).alias("VALUE"))
-                 .filter("_n = 1").drop("_n"))
-        parts.append(single.filter(F.col("FIELD") == field).join(known, others)
-                     .select("FILE_NAME", "ROW_NO", "FIELD", "VALUE"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Fill the one missing field when the other three identify exactly one value among complete records.
+
+    Each complete record offers every field under the other three, and only what an incomplete record asks for goes on.
+    """
+    single = quarantine.filter(F.size("MISSING") == 1).select(
+        "FILE_NAME", "ROW_NO", F.col("MISSING")[0].alias("FIELD"), F.array_compact(F.array(*FIELDS)).alias("OTHERS"))
+    offers = F.array(*[F.struct(F.lit(f).alias("FIELD"), F.array(*[o for o in FIELDS if o != f]).alias("OTHERS"), F.col(f).alias("VALUE")) for f in FIELDS])
+    offered = records.select(F.inline(offers)).join(single.select("FIELD", "OTHERS").distinct(), ["FIELD", "OTHERS"], "left_semi")
+    known = offered.groupBy("FIELD", "OTHERS").agg(F.min("VALUE").alias("VALUE"), F.max("VALUE").alias("_last")).filter("VALUE = _last")
+    return single.join(known, ["FIELD", "OTHERS"]).select("FILE_NAME", "ROW_NO", "FIELD", "VALUE")
+
+
+def listing_links(records: DataFrame, threshold: int = 70) -> DataFrame:
+    """Linked listings with the number of records behind each; a listing of several records is also linked with itself.
+
+    Grouping needs no more than this, and however often a record repeats, it adds no link.
+    """
+    counted = records.groupBy(*VALUE).agg(F.count("*").alias("N"))
+    links = L.listing_links(counted.select(*VALUE), threshold).groupBy("ONE", "OTHER").agg(F.max("SCORE").alias("SCORE"))
+    of = lambda side, n: counted.select(F.struct(*VALUE).alias(side), F.col("N").alias(f"RECORDS_{n}"))
+    linked = links.join(of("ONE", 1), "ONE").join(of("OTHER", 2), "OTHER")
+    repeated = counted.filter("N > 1").select(F.struct(*VALUE).alias("ONE"), F.struct(*VALUE).alias("OTHER"), F.lit(100).alias("SCORE"),
+                                              F.col("N").alias("RECORDS_1"), F.col("N").alias("RECORDS_2"))
+    return linked.unionByName(repeated).select(
+        F.col("ONE.ENTITY").alias("ENTITY_1"), F.col("ONE.ADDRESS").alias("ADDRESS_1"), F.col("OTHER.ENTITY").alias("ENTITY_2"),
+        F.col("OTHER.ADDRESS").alias("ADDRESS_2"), "ONE.CITY", "ONE.ZIPCODE", "SCORE", "RECORDS_1", "RECORDS_2")
 
 
 # ------------------------------------------------------ (spark, dir) jobs
@@ -262,3 +274,7 @@ def oversized_blocks_job(spark, tables_dir):
 
 def sorted_neighbour_pairs_job(spark, tables_dir):
     return sorted_neighbour_pairs(_records(spark, tables_dir))
+
+
+def listing_links_job(spark, tables_dir):
+    return listing_links(_records(spark, tables_dir))

@@ -144,14 +144,19 @@ def union_sources(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def ingest_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SOURCES, sentinels: bool = True,
-                   partitions: int | None = None) -> DataFrame:
-    """Read every source, conform it and stack them; one row per feed row.
+def ingest_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SOURCES, sentinels: bool = True) -> DataFrame:
+    """Read every source, conform it and stack them; one row per feed row."""
+    return union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs])
 
-    ``partitions`` deals the rows out anew, for small feeds that arrive as a few unsplittable files.
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out anew where their files make fewer tasks than can run at once.
+
+    Cleaning takes far longer than reading, and a feed that arrives as one unsplittable file
+    would be cleaned by one task. Feeds of many files stay where they are.
     """
-    rows = union_sources([conform_source(read_feed(spark, tables_dir, s), s, sentinels) for s in specs])
-    return rows.repartition(partitions) if partitions else rows
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks else rows
 
 
 # ------------------------------------------------------------------ sinks

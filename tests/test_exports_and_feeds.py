@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordforge.functions import text as X
 from recordforge.operators import linkage as L
-from recordforge.plans import baseline, corrected, exports, profiling
+from recordforge.plans import baseline, corrected, exports, incremental, profiling
 from recordforge.sources import feeds as S
 
 ODD = [(1, "A, \"B\" Cafe", " 1 Oak St\t", "x\ny", None), (2, "", None, None, None), (3, None, None, None, None), (4, "back\\", "\\\"", ",", ""),
@@ -74,3 +74,31 @@ def test_standard_cities(spark):
 def test_bad_zip_sees_a_line_break(spark):
     raw = spark.createDataFrame([(1, "a", "b", "c", "12345\n"), (1, "a", "b", "c", "12345")], "FILE_NAME int, ENTITY string, ADDRESS string, CITY string, ZIPCODE string")
     assert profiling.quality_profile(raw).filter("FIELD = 'ZIPCODE'").first()["BAD_ZIP"] == 1
+
+
+def test_ordered_export_keeps_names_as_they_are(spark, tmp_path):
+    rows = [("B ", "2 OAK", None), ("", "1 OAK", "x"), (None, "3 OAK", " \"quoted\", "), ("A\nB", "1 OAK", "y")]
+    members = spark.createDataFrame(rows, "ENTITY string, ADDRESS string, CITY string").withColumn("ZIPCODE", F.lit("01234")).withColumn("FUZZY_SCORE", F.lit(7))
+    got = exports.write_in_order(exports.pair_members_in_order(members), str(tmp_path / "members"))
+    assert [tuple(r)[:4] for r in got.orderBy("POSITION").collect()] == [(i + 1, *rows[k]) for i, k in enumerate((1, 3, 0, 2))]
+    assert got.schema["FUZZY_SCORE"].dataType.simpleString() == "int"
+
+
+def test_states_are_bucketed_by_zip(spark, tmp_path, capsys):
+    rows = spark.range(400).select(F.format_string("%05d", F.col("id") % 50).alias("ZIPCODE"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("S"), F.col("id") % 3)).alias("STATE"), "id")
+    table = incremental.write_by_state(rows, str(tmp_path / "by_state"))
+    assert sorted(map(str, table.select(rows.columns).collect())) == sorted(map(str, rows.collect()))
+    other = incremental.write_by_state(rows.groupBy("ZIPCODE").agg(F.min("STATE").alias("STATE")), str(tmp_path / "zips")).drop("STATE")
+    joined = table.hint("merge").join(other, "ZIPCODE")
+    assert joined.count() == 400
+    capsys.readouterr()
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_repeats_add_no_links(spark):
+    rows = [(1, i, "OAK CAFE", "1 OAK", "T", "1") for i in range(50)] + [(2, 1, "OAK CAFFE", "1 OAK", "T", "1"), (2, 2, "ELM", "1 OAK", "T", "1")]
+    records = spark.createDataFrame(rows, "FILE_NAME int, ROW_NO long, ENTITY string, ADDRESS string, CITY string, ZIPCODE string")
+    got = {(r["ENTITY_1"], r["ENTITY_2"], r["RECORDS_1"], r["RECORDS_2"]) for r in corrected.listing_links(records).collect()}
+    assert got == {("OAK CAFE", "OAK CAFFE", 50, 1), ("OAK CAFE", "OAK CAFE", 50, 50)}
