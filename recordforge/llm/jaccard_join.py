@@ -9,8 +9,9 @@ as soon as its remaining n-grams cannot reach the needed overlap.
 
 Within a crowd of near copies not all pairs are compared. Each set is first
 compared with one leader, the set of lowest id on most of its first n-grams;
-after grouping, only pairs across different groups remain to be compared. So
-no link that would join two groups is lost.
+after grouping, only sets of different groups remain to be compared. They meet
+crowd by crowd, and one link from a set to a group is enough. So no link that
+would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ PERCENT = 75
 COMMON = 1 << 17  # n-grams ordered last; their choice affects speed only
 COMMON_IN_TASK = 8
 BLOCK_SETS = 256  # sets of a crowd that are compared in one task
-GRAM_BYTES = 5  # of a hash, kept for comparing two sets
+BLOCK_GRAMS = 1 << 20  # n-grams of a crowd's sets that go into one block
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -123,14 +124,12 @@ def _grams_of(docs: DataFrame, wanted: np.ndarray, width: int) -> DataFrame:
 
 
 def pack(grams: np.ndarray) -> bytes:
-    """Ordered hashes as the leading ``GRAM_BYTES`` of each; packed sets sort like the hashes themselves."""
-    return grams.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
+    """Ordered hashes as bytes; packed sets sort like the hashes themselves."""
+    return grams.astype(">u8").tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    grams = np.zeros((len(packed) // GRAM_BYTES, 8), dtype=np.uint8)
-    grams[:, :GRAM_BYTES] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, GRAM_BYTES)
-    return grams.view(">u8").ravel().astype(np.uint64)
+    return np.frombuffer(packed, dtype=">u8").astype(np.uint64)
 
 
 def similar_in_tree(probe: bytes, sets: list[bytes], percent: int = PERCENT) -> list[bool]:
@@ -207,6 +206,75 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     return met.groupBy("task").cogroup(sets.groupBy("place")).applyInArrow(compare, "src long, dst long")
 
 
+def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first n-grams that different groups share, with the sets that have them."""
+    labelled = (candidates.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+                .withColumn("label", F.coalesce("label", "set_id")))
+    shared = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high").select("gram")
+    return labelled.join(shared, "gram", "left_semi")
+
+
+def _links_in_crowds(texts: DataFrame, open_: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
+    """Links between sets of different groups, at least one wherever two groups are linked.
+
+    Sets that are connected over shared first n-grams form a crowd, and all links lie within crowds.
+    A crowd is dealt into blocks, every two of which meet in a task, so its pairs never become rows.
+    """
+    first = open_.groupBy("gram").agg(F.min("set_id").alias("dst"))
+    members = work.keep(open_.select("set_id", "size", "label").distinct(), "members")
+    shared = open_.join(first, "gram").filter("set_id <> dst").select(F.col("set_id").alias("src"), "dst").distinct()
+    crowds = work.keep(connected_components(members.select(F.col("set_id").alias("id")), shared), "crowds")
+    placed = crowds.select(F.col("id").alias("set_id"), F.col("label").alias("crowd")).join(members, "set_id")
+    sizes = placed.groupBy("crowd").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).cast("int").alias("n"))
+    dealt = placed.join(sizes, "crowd").withColumn("block", F.pmod(F.xxhash64("set_id"), "n").cast("int"))
+    grams = _grams_of(texts, bloom_filter(members, "set_id"), width).dropDuplicates(["set_id"])
+    met = (dealt.join(grams, "set_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+           .select("crowd", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "set_id", "label", "block", "grams"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        found = linked_groups(table["grams"].to_pylist(), table["label"].to_numpy(), table["block"].to_numpy(), percent)
+        ids = table["set_id"].to_numpy()
+        return pa.table({"src": ids[[a for a, _ in found]], "dst": ids[[b for _, b in found]]}, pa.schema([("src", pa.int64()), ("dst", pa.int64())]))
+
+    return met.groupBy("crowd", "one", "two").applyInArrow(compare, "src long, dst long")
+
+
+def linked_groups(sets: list[bytes], labels: np.ndarray, blocks: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links between packed ``sets`` that join all groups, given as ``labels``, which have any link between them.
+
+    Of two blocks, only sets of different ones are compared. The first n-grams, here the rarest
+    of these sets, choose whom a set may be similar to; the prefix tree of those tells who is.
+    Groups that are already joined are not compared again.
+    """
+    grams = [_unpack(packed) for packed in sets]
+    size = np.array([len(own) for own in grams])
+    _, gram, often = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), size)
+    order = np.lexsort((gram, often[gram], owner))
+    early = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size) <= (size - -(-size * percent // 100))[owner]
+    gram, owner = gram[order][early], owner[early]
+    by_gram = np.argsort(gram, kind="stable")
+    holders, starts = owner[by_gram], np.searchsorted(gram[by_gram], np.arange(len(often) + 1))
+    own = np.searchsorted(owner, np.arange(len(sets) + 1))
+    one_block, found = bool((blocks == blocks[0]).all()), []
+    labels = np.unique(labels, return_inverse=True)[1]
+    for a in range(len(sets)):
+        shared = np.bincount(np.concatenate([holders[starts[g]:starts[g + 1]] for g in gram[own[a]:own[a + 1]]]), minlength=len(sets))
+        small, large = np.minimum(size, size[a]), np.maximum(size, size[a])
+        overlap = -(-percent * (size + size[a]) // (100 + percent))
+        likely = (labels != labels[a]) & (100 * small >= percent * large) & (shared > overlap - -(-percent * large // 100))
+        likely[:a + 1] = False
+        if not one_block:
+            likely &= blocks != blocks[a]
+        others = np.flatnonzero(likely)
+        if len(others):
+            similar = others[similar_in_tree(sets[a], [sets[b] for b in others], percent)]
+            joined, first = np.unique(labels[similar], return_index=True)
+            found += [(a, int(b)) for b in similar[first]]
+            labels[np.isin(labels, joined)] = labels[a]
+    return found
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
                    percent: int = PERCENT) -> DataFrame:
     """``key, n_shingles, component_id`` of every row.
@@ -234,16 +302,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     links = work.keep(_similar(texts, work.keep(led.select("a", F.col("set_id").alias("b")), "led"), width, percent), "links")
     groups = work.keep(_grouped(links), "groups")
 
-    labelled = (candidates.drop("leader").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-                .withColumn("label", F.coalesce("label", "set_id")))
-    open_ = work.keep(
-        labelled.withColumn("low", F.min("label").over(shared)).withColumn("high", F.max("label").over(shared))
-        .filter("low != high").drop("low", "high"), "open")
-    one, two = (open_.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "label")]) for side in "ab")
-    across = (one.join(two, "gram").filter("label_a < label_b").groupBy("set_id_a", "size_a", "set_id_b", "size_b")
-              .agg(F.count("*").alias("n")).filter(_enough("n", "size_a", "size_b", percent))
-              .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
-    late = work.keep(_similar(texts, work.keep(across, "across"), width, percent), "late_links")
+    open_ = work.keep(_between_groups(candidates.drop("leader"), groups), "open")
+    late = work.keep(_links_in_crowds(texts, open_, work, width, percent), "late_links")
     if not late.isEmpty():
         groups = work.keep(_grouped(links.unionByName(late)), "all_groups")
     for table in ("candidates", "open"):

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordforge.llm import jaccard_join
-from recordforge.llm.jaccard_join import pack, similar_groups, similar_in_tree
+from recordforge.llm.jaccard_join import linked_groups, pack, similar_groups, similar_in_tree
 
 SETS = st.lists(st.integers(0, 14), min_size=1, max_size=12, unique=True).map(sorted)
 
@@ -18,6 +18,26 @@ def test_the_tree_finds_what_all_comparisons_find(probe, sets):
     assert similar_in_tree(packed(probe), [packed(s) for s in sets]) == want
 
 
+@settings(max_examples=200)
+@given(st.lists(st.tuples(SETS, st.integers(0, 3), st.integers(0, 1)), min_size=1, max_size=14))
+def test_groups_with_a_link_are_joined(rows):
+    packed = [pack(np.array(s, dtype=np.uint64) << np.uint64(40)) for s, _, _ in rows]
+    found = linked_groups(packed, np.array([label for _, label, _ in rows]), np.array([block for _, _, block in rows]))
+    alike = lambda a, b: 100 * len(set(a) & set(b)) >= 75 * len(set(a) | set(b))
+    one_block = len({block for _, _, block in rows}) == 1
+    want = [(a, b) for a in range(len(rows)) for b in range(a) if alike(rows[a][0], rows[b][0]) and (one_block or rows[a][2] != rows[b][2])]
+
+    def joined(links):
+        label = {own: own for _, own, _ in rows}
+        for a, b in links:
+            old, new = label[rows[a][1]], label[rows[b][1]]
+            label = {own: new if group == old else group for own, group in label.items()}
+        return {frozenset(own for own in label if label[own] == group) for group in label.values()}
+
+    assert joined(found) == joined(want) and len(found) <= 3
+    assert all(alike(rows[a][0], rows[b][0]) for a, b in found)
+
+
 def brute_force(texts):
     sets = []
     for text in texts:
@@ -35,6 +55,7 @@ def brute_force(texts):
 
 def test_groups_equal_all_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
+    monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 300)
     dice = random.Random(8)
     word = lambda: dice.choice("abcdefghijklmnopqrstuvwxyz") + dice.choice("abcdefghijk")
     passage = [word() for _ in range(30)]
