@@ -212,27 +212,48 @@ class _PieceCache:
         return gather(self.flat, self.offsets, which)
 
 
+def _encoded(texts: Iterator[pa.Array], data: bytes) -> Iterator[pa.Array]:
+    """The token ids of each batch of texts."""
+    cache, pattern = _PieceCache(_vocabulary(data)), regex.compile(SPLIT)
+    for batch in texts:
+        flat, sizes = bytearray(), [np.zeros(1, dtype=np.int64)]
+        for _, run in slices(batch, 1 << 20):
+            found = [pattern.findall(t.decode()) for t in run]
+            tokens, ends = cache.encode([p for pieces in found for p in pieces])
+            flat += tokens.tobytes()
+            bounds = np.cumsum([0, *map(len, found)])
+            sizes.append(np.diff(np.concatenate(([0], ends))[bounds]))
+        values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), values)
+    pa.default_memory_pool().release_unused()  # the worker lives on for other tasks
+
+
+def _decoded(batch: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes that a batch of lists of token ids stands for."""
+    out, first = [], 0
+    counts = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    while first < len(batch):
+        done = counts[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(counts, done + DECODED_IDS, side="right")))
+        rows = batch.slice(first, last - first)
+        text, ends = vocabulary.decode(rows.flatten().to_numpy(zero_copy_only=False))
+        bounds = np.concatenate(([0], ends))[np.concatenate(([0], counts[first:last] - done))]
+        whole = text.tobytes()
+        out += [whole[a:b] for a, b in zip(bounds, bounds[1:])]
+        first = last
+    return pa.array(out, pa.binary())
+
+
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every row; null and empty texts have none.
 
     Each match of the usual split pattern is encoded by itself, without special tokens.
     """
     data = _read(ranks_path)
-    split = SPLIT
 
     @F.arrow_udf("array<int>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache, pattern = _PieceCache(_vocabulary(data)), regex.compile(split)
-        for batch in texts:
-            flat, sizes = bytearray(), [np.zeros(1, dtype=np.int64)]
-            for _, run in slices(batch, 1 << 20):
-                found = [pattern.findall(t.decode()) for t in run]
-                tokens, ends = cache.encode([p for pieces in found for p in pieces])
-                flat += tokens.tobytes()
-                bounds = np.cumsum([0, *map(len, found)])
-                sizes.append(np.diff(np.concatenate(([0], ends))[bounds]))
-            values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), values)
+        return _encoded(texts, data)
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -243,24 +264,25 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
 
     @F.arrow_udf("binary")
     def joined(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(data)
         for batch in lists:
-            out, first = [], 0
-            counts = np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            while first < len(batch):
-                done = counts[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(counts, done + DECODED_IDS, side="right")))
-                rows = batch.slice(first, last - first)
-                text, ends = vocabulary.decode(rows.flatten().to_numpy(zero_copy_only=False))
-                bounds = np.concatenate(([0], ends))[np.concatenate(([0], counts[first:last] - done))]
-                whole = text.tobytes()
-                out += [whole[a:b] for a, b in zip(bounds, bounds[1:])]
-                first = last
-            yield pa.array(out, pa.binary())
+            yield _decoded(batch, _vocabulary(data))
 
     return rows.withColumn(decoded, joined(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add what ``encode`` and then ``decode`` add, by one Python worker a task instead of two."""
+    data = _read(ranks_path)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in _encoded(texts, data):
+            yield pa.StructArray.from_arrays([batch, _decoded(batch, _vocabulary(data))], ["ids", "decoded"])
+
+    rows = docs.withColumn("_both", both(F.col(text)))
+    return rows.withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -270,7 +292,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count, and digests of the ids and of the restored bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    rows = decode(encode(docs, ranks), ranks)
+    rows = round_trip(docs, ranks)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -40,7 +40,8 @@ BASIC_RULES = (
 )
 #: Published token formats of common services, and key files.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})*(?:\s+-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the END line, headers of encrypted keys included; a key that is cut off, up to its last line.
+    Rule("private_key", r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:(?!-----BEGIN)[\sA-Za-z0-9+/=:,-])*?-----END \1PRIVATE KEY-----|(?:\s+[A-Za-z0-9-]+: [^\n]*)*(?:\s+[A-Za-z0-9+/=]{16,})*)"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -62,17 +62,25 @@ def payload_chunks(pages: DataFrame, plan: DataFrame, chunk_bytes: int = CHUNK_B
                     .otherwise(F.lit(b"")).alias("data")))
 
 
+def _urn(key: str | None) -> str:
+    return "<urn:nameless>" if key is None else f"<urn:record:{key}>"
+
+
+def _key(urn: str) -> str | None:
+    return None if urn == _urn(None) else urn[12:-1]
+
+
 def _header(row: dict, date: str) -> bytes:
     """The WARC and HTTP headers of a record. A revisit keeps the HTTP header, with the payload's length."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {row['size']}\r\n\r\n"
     revisit = row["refers_to"] is not None
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <urn:record:{row['key']}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_urn(row['key'])}",
              f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(row['digest'])).decode()}",
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + (0 if revisit else row['size'])}"]
     if row["url"] is not None:
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m.group()), row["url"]))
     if revisit:
-        lines += [f"WARC-Refers-To: <urn:record:{row['refers_to']}>",
+        lines += [f"WARC-Refers-To: {_urn(row['refers_to'])}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return ("\r\n".join(lines) + "\r\n\r\n" + http).encode()
 
@@ -118,8 +126,8 @@ def record_chunks(stream, with_data: bool, chunk_bytes: int = CHUNK_BYTES) -> It
         start = stream.readline()
         http = _fields(stream)
         revisit = head["warc-type"] == "revisit"
-        row = {"record_id": head["warc-record-id"][12:-1], "record_type": head["warc-type"],
-               "refers_to": head["warc-refers-to"][12:-1] if revisit else None}
+        row = {"record_id": _key(head["warc-record-id"]), "record_type": head["warc-type"],
+               "refers_to": _key(head["warc-refers-to"]) if revisit else None}
         left, number, digest = int(http["content-length"]), 0, hashlib.sha1()
         if revisit:
             yield row | {"chunk_no": 0, "is_last": True, "payload_bytes": left, "data": None,

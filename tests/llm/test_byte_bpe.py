@@ -5,7 +5,7 @@ import random
 import pytest
 import tiktoken
 
-from recordforge.llm.byte_bpe import decode, encode, read_ranks
+from recordforge.llm.byte_bpe import decode, encode, read_ranks, round_trip
 from recordforge.llm.token_counts import SPLIT
 
 
@@ -24,6 +24,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks_path):
         library = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=read_ranks(file.read()), special_tokens={})
     got = decode(encode(docs, ranks_path), ranks_path).collect()
     assert len(got) == len(rows)
+    assert got == round_trip(docs, ranks_path).collect()
     for row in got:
         assert row["ids"] == library.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
@@ -32,3 +33,4 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks_path):
 def test_empty_table(spark, ranks_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, ranks_path), ranks_path).count() == 0
+    assert round_trip(docs, ranks_path).count() == 0

@@ -26,7 +26,7 @@ def test_round_trip_in_chunks(spark, tmp_path, least):
     last = [r for r in rows if r["is_last"]]
     assert len(last) == len(PAGES)
     for row in last:
-        key = None if row["record_id"] == "None" else int(row["record_id"])
+        key = None if row["record_id"] is None else int(row["record_id"])
         texts = {(html or "").encode() for page, _, html in PAGES if page == key}
         payload = next(t for t in texts if base64.b32encode(hashlib.sha1(t).digest()).decode() == row["payload_digest"])
         equal = [page for page, _, html in PAGES if (html or "").encode() == payload and page is not None]
@@ -40,6 +40,13 @@ def test_round_trip_in_chunks(spark, tmp_path, least):
             assert file.readline() == b"WARC/1.1\r\n"
 
 
+def test_pages_without_an_id_are_read_back(spark, tmp_path):
+    spark.createDataFrame([(None, "u", "x"), (2, "u", "x"), (None, None, None)], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = sorted(map(str, warc.page_archives(spark, str(tmp_path)).select("page_id", "record_type", "refers_to", "payload_bytes").collect()))
+    assert got == ["Row(page_id=2, record_type='response', refers_to=None, payload_bytes=1)", "Row(page_id=None, record_type='response', refers_to=None, payload_bytes=0)",
+                   "Row(page_id=None, record_type='revisit', refers_to=2, payload_bytes=1)"]
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(archived(spark, tmp_path, pages)).count() == 0
