@@ -31,8 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold passages of the benchmark."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    """Drops documents that hold passages of the benchmark, of twelve words or more.
+
+    A shorter benchmark text, such as a name, may stand in any document.
+    """
+    found = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), least=12)
+    leaks = found.filter("n_words >= 12").select("doc_id").distinct()
     return docs.join(Workspace(spark, "decontamination").keep(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -50,7 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds the token ids of every text and their number; an error if decoding does not restore a text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    rows = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, decoded="_decoded")
+    rows = byte_bpe.round_trip(docs, ranks, decoded="_decoded")
     same = F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")
     ids = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("a text is not restored by decoding its tokens")).cast("array<int>"))
     return rows.withColumn("ids", ids).withColumn("n_tokens", F.size("ids")).drop("_decoded")
