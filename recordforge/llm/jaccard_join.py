@@ -34,6 +34,7 @@ PERCENT = 75
 COMMON = 1 << 17  # n-grams ordered last; their choice affects speed only
 COMMON_IN_TASK = 8
 BLOCK_SETS = 256  # sets of a crowd that are compared in one task
+CROWDED = 128  # sets that share an n-gram and are still compared pair by pair
 BLOCK_GRAMS = 1 << 20  # n-grams of a crowd's sets that go into one block
 
 
@@ -217,7 +218,7 @@ def _between_groups(candidates: DataFrame, groups: DataFrame) -> DataFrame:
 def _links_in_crowds(texts: DataFrame, open_: DataFrame, work: Workspace, width: int, percent: int) -> DataFrame:
     """Links between sets of different groups, at least one wherever two groups are linked.
 
-    Sets that are connected over shared first n-grams form a crowd, and all links lie within crowds.
+    Sets that are connected over the n-grams of ``open_`` form a crowd, and all links lie within crowds.
     A crowd is dealt into blocks, every two of which meet in a task, so its pairs never become rows.
     """
     first = open_.groupBy("gram").agg(F.min("set_id").alias("dst"))
@@ -303,7 +304,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     groups = work.keep(_grouped(links), "groups")
 
     open_ = work.keep(_between_groups(candidates.drop("leader"), groups), "open")
-    late = work.keep(_links_in_crowds(texts, open_, work, width, percent), "late_links")
+    # Pairs that share a crowded n-gram meet in its crowd. All n-grams that the others share are held by few sets.
+    crowded = open_.groupBy("gram").agg(F.count("*").alias("n")).filter(F.col("n") > CROWDED).select("gram")
+    few = open_.join(crowded, "gram", "left_anti")
+    one, two = (few.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "label")]) for side in "ab")
+    across = (one.join(two, "gram").filter("label_a < label_b").groupBy("set_id_a", "size_a", "set_id_b", "size_b")
+              .agg(F.count("*").alias("n")).filter(_enough("n", "size_a", "size_b", percent))
+              .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
+    late = _similar(texts, work.keep(across, "across"), width, percent)
+    late = work.keep(late.unionByName(_links_in_crowds(texts, open_.join(crowded, "gram", "left_semi"), work, width, percent)), "late_links")
     if not late.isEmpty():
         groups = work.keep(_grouped(links.unionByName(late)), "all_groups")
     for table in ("candidates", "open"):

@@ -56,6 +56,7 @@ def brute_force(texts):
 def test_groups_equal_all_comparisons(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
     monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 300)
+    monkeypatch.setattr(jaccard_join, "CROWDED", 4)
     dice = random.Random(8)
     word = lambda: dice.choice("abcdefghijklmnopqrstuvwxyz") + dice.choice("abcdefghijk")
     passage = [word() for _ in range(30)]
