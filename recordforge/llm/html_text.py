@@ -3,15 +3,18 @@
 Pages of one host are aligned with a reference page by simple tree matching
 (the largest order-preserving match of two trees with equal tags). Blocks that
 stay the same at the same place on most pages belong to the site's template;
-places whose text varies hold content. Elements that HTML or their names mark
+places whose text varies hold content, and so does what lies between them. Elements that HTML or their names mark
 as menus, notices, adverts and the like never count as content.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 PAGES_PER_GROUP = 128
 MOST = 0.8  # share of pages on which a template block is the same
 FEWEST = 5  # different pages needed to tell a template
-DEEPEST = 100
+DEEPEST = 100  # levels of the tree; elements further down add their text to the last of these
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary
@@ -45,64 +48,87 @@ HEADER_NAMES = frozenset("header site-header main-header masthead".split())
 class Node:
     """A block element with its children in order, or a run of text (``tag`` is empty)."""
 
-    __slots__ = ("tag", "children", "text", "apart", "same")
+    __slots__ = ("tag", "children", "text", "place")
 
-    def __init__(self, tag: str, text: str = "", apart: bool = False):
-        self.tag, self.text, self.apart = tag, text, apart
+    def __init__(self, tag: str, text: str = "", place: Place | None = None):
+        self.tag, self.text, self.place = tag, text, place
         self.children: list[Node] = []
-        self.same = 0
+
+
+class Place(NamedTuple):
+    """An open element and what holds for text inside it."""
+
+    tag: str
+    node: Node  # takes the text
+    main: int = 0  # number of the surrounding ``main`` element
+    article: bool = False
+    heading: bool = False
+    apart: bool = False  # its text is no content
+    breaks: bool = False  # text before and after it belongs to different blocks
 
 
 class _Builder(HTMLParser):
-    """Builds the tree of block elements; inline markup only adds its text."""
+    """Builds the tree of block elements; inline markup only adds its text, and what is set apart adds nothing."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
-        self.open: list[tuple[str, Node]] = [("", self.root)]
+        self.open = [Place("", self.root)]
+        self.tags: Counter[str] = Counter()
+        self.mains = 0
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.open[-1][1].children.append(Node("", text))
+            self.open[-1].node.children.append(Node("", text, self.open[-1]))
         self.parts = []
 
     def _close(self, at: int) -> None:
-        self._end_block()
+        if any(place.breaks for place in self.open[at:]):
+            self._end_block()
+        self.tags.subtract(place.tag for place in self.open[at:])
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCKS:
+            for at in range(len(self.open) - 1, 0, -1):  # a new block ends an open paragraph, a new item the one before
+                if self.open[at].tag == "p" or self.open[at].tag == tag == "li":
+                    self._close(at)
+                    break
+                if self.open[at].tag in BLOCKS:
+                    break
+        around = self.open[-1]
         values = dict(attrs)
         named = " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower().replace("_", "-")
         names = frozenset() if tag in WHOLE else frozenset(named.split())
-        apart = tag in APART or "hidden" in values or not APART_NAMES.isdisjoint(names)
+        apart = around.apart or tag in APART or "hidden" in values or not APART_NAMES.isdisjoint(names)
         if tag == "header" or not HEADER_NAMES.isdisjoint(names):
-            apart = apart or not any(t in ("article", "main") for t, _ in self.open)
+            apart = apart or not (around.main or around.article)
         if tag in ("br", "td", "th", "img"):
             self.parts.append(" ")
         if tag in VOID and tag != "hr" or not (tag in BLOCKS or apart):
             return
-        self._end_block()
-        if tag in BLOCKS:
-            for at in range(len(self.open) - 1, 0, -1):  # a new block ends an open paragraph, a new item the one before
-                if self.open[at][0] == "p" or self.open[at][0] == tag == "li":
-                    self._close(at)
-                    break
-                if self.open[at][0] in BLOCKS:
-                    break
-        if tag != "hr":
-            node = Node(tag, apart=apart)
-            self.open[-1][1].children.append(node)
-            self.open.append((tag, node if len(self.open) < DEEPEST else self.open[-1][1]))
+        breaks = tag in BLOCKS and not around.apart
+        if breaks:
+            self._end_block()
+        if tag == "hr":
+            return
+        node = around.node
+        if not apart and len(self.open) < DEEPEST:
+            node = Node(tag)
+            around.node.children.append(node)
+        self.mains += tag == "main"
+        self.tags[tag] += 1
+        self.open.append(Place(tag, node, self.mains if tag == "main" else around.main, around.article or tag == "article",
+                               around.heading or tag in HEADINGS, apart, breaks))
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._close(at)
-                return
+        if self.tags[tag] > 0:
+            self._close(next(at for at in range(len(self.open) - 1, 0, -1) if self.open[at].tag == tag))
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        if not self.open[-1].apart:
+            self.parts.append(data)
 
 
 def parse(html: str | None) -> Node:
@@ -114,58 +140,101 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
-def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of text blocks matched by simple tree matching of ``a`` and ``b``."""
-    tables: dict[tuple[int, int], list[list[int]]] = {}
-
-    def weigh(x: Node, y: Node) -> int:
-        if x.tag != y.tag or x.apart != y.apart:
-            return 0
-        if not x.tag and x.text:
-            return 2 if x.text == y.text else 1 if y.text else 0
-        rows = [[0] * (len(y.children) + 1)]
-        for left in x.children:
-            above, row = rows[-1], [0]
-            for j, right in enumerate(y.children):
-                w = weigh(left, right)
-                row.append(max(above[j + 1], row[j], above[j] + w if w else 0))
-            rows.append(row)
-        tables[id(x), id(y)] = rows
-        return rows[-1][-1] + 1
-
-    weigh(a, b)
-    pairs, todo = [], [(a, b)]
+def text_blocks(root: Node) -> list[Node]:
+    """All text blocks of a tree in page order."""
+    found, todo = [], [root]
     while todo:
-        x, y = todo.pop()
+        node = todo.pop()
+        if node.text:
+            found.append(node)
+        todo.extend(reversed(node.children))
+    return found
+
+
+class Shape:
+    """What trees that match equally well with any other have in common; equal trees share one object."""
+
+    __slots__ = ("tag", "children", "size")
+
+    def __init__(self, tag: str, children: tuple[Shape, ...], size: int):
+        self.tag, self.children, self.size = tag, children, size
+
+
+def shape_of(node: Node, constant: Collection[str], shapes: dict[tuple, Shape]) -> Shape:
+    """The shape of a tree, in which all texts but the ``constant`` ones are alike."""
+    children = tuple(shape_of(child, constant, shapes) for child in node.children)
+    text = node.text if node.text in constant else bool(node.text)
+    key = (node.tag, text, children)
+    if key not in shapes:
+        shapes[key] = Shape(node.tag or ("text" if node.text else ""), children, 1 + sum(c.size for c in children) + isinstance(text, str))
+    return shapes[key]
+
+
+def match_trees(a: Shape, b: Shape, known: dict[tuple[Shape, Shape], tuple[int, list]]) -> tuple[int, list[tuple[int, int]]]:
+    """Size of the largest match of two trees, and the positions of the children that it pairs.
+
+    Children that look alike are weighed once, and a row of the table is one numpy step.
+    Of the table only two bits a cell are kept: whether the best match does without the
+    child of ``a``, or without that of ``b``.
+    """
+    if a is b:
+        return a.size, [(i, i) for i in range(len(a.children))]
+    if a.tag != b.tag:
+        return 0, []
+    if (a, b) in known:
+        return known[a, b]
+    kinds = {child: i for i, child in enumerate(dict.fromkeys(b.children))}
+    at = np.array([kinds[child] for child in b.children], dtype=np.int64)
+    sizes = {x: np.array([match_trees(x, y, known)[0] for y in kinds], dtype=np.int32)[at] for x in dict.fromkeys(a.children) if len(at)}
+    best, skips = np.zeros(len(at) + 1, dtype=np.int32), []
+    for x in a.children if len(at) else ():
+        row = np.zeros_like(best)
+        np.maximum.accumulate(np.maximum(best[1:], best[:-1] + sizes[x]), out=row[1:])
+        skips.append((np.packbits(row[1:] == best[1:]), np.packbits(row[1:] == row[:-1])))
+        best = row
+    pairs, i, j = [], len(skips), len(at)
+    while i and j:
+        without_a, without_b = (bits[(j - 1) >> 3] >> (7 - (j - 1) % 8) & 1 for bits in skips[i - 1])
+        if not without_a and not without_b:
+            pairs.append((i - 1, j - 1))
+        i, j = i - (without_a or not without_b), j - (not without_a)
+    known[a, b] = int(best[-1]) + 1, pairs
+    return known[a, b]
+
+
+def align(a: Node, b: Node, constant: Collection[str] | None = None) -> list[tuple[Node, Node]]:
+    """Pairs of text blocks matched by simple tree matching of ``a`` and ``b``.
+
+    Equal texts weigh more than different ones if they are ``constant``; by default all are.
+    """
+    if constant is None:
+        constant = {block.text for block in text_blocks(a)}
+    shapes: dict[tuple, Shape] = {}
+    known: dict[tuple[Shape, Shape], tuple[int, list]] = {}
+    pairs, todo = [], [(a, b, shape_of(a, constant, shapes), shape_of(b, constant, shapes))]
+    while todo:
+        x, y, shape_x, shape_y = todo.pop()
         if x.text:
             pairs.append((x, y))
-            continue
-        rows, i, j = tables[id(x), id(y)], len(x.children), len(y.children)
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
-                i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                todo.append((x.children[i], y.children[j]))
+        todo.extend((x.children[i], y.children[j], shape_x.children[i], shape_y.children[j])
+                    for i, j in match_trees(shape_x, shape_y, known)[1])
     return pairs
 
 
 def _content(root: Node) -> list[Node]:
     """Text blocks of all ``article`` elements and of headings before them in the same ``main``, else of ``main``, else of the page."""
-    found, todo = [], [(root, None, False, False)]
-    while todo:
-        node, main, article, heading = todo.pop()
-        if node.text:
-            found.append((node, main, article, heading))
-        elif not node.apart:
-            main, article, heading = node if node.tag == "main" else main, article or node.tag == "article", heading or node.tag in HEADINGS
-            todo.extend((child, main, article, heading) for child in reversed(node.children))
-    last = {main: i for i, (_, main, article, _) in enumerate(found) if article}
+    found = text_blocks(root)
+    last = {b.place.main: i for i, b in enumerate(found) if b.place.article}
     if last:
-        return [node for i, (node, main, article, heading) in enumerate(found) if article or heading and main and i < last.get(main, 0)]
-    return [node for node, main, _, _ in found if main] or [node for node, *_ in found]
+        return [b for i, b in enumerate(found)
+                if b.place.article or b.place.heading and b.place.main and i < last.get(b.place.main, 0)]
+    return [b for b in found if b.place.main] or found
+
+
+def _without_frame(blocks: list[Node], template: set[int]) -> list[Node]:
+    """The blocks from the first to the last that is not of the template; headings that pages share stay between them."""
+    own = [i for i, block in enumerate(blocks) if id(block) not in template]
+    return blocks[own[0]:own[-1] + 1] if own else []
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
@@ -178,12 +247,15 @@ def main_texts(pages: list[str | None]) -> list[str]:
             different.setdefault(max((b.text for b in found), key=len), i)
     template: set[int] = set()
     if len(different) >= FEWEST:
-        reference = trees[min(different.values(), key=lambda i: (len(content[i]), i))]
-        matched = [align(reference, trees[i]) for i in range(len(trees))]
-        same = Counter(id(x) for i in different.values() for x, y in matched[i] if x.text == y.text)
-        fixed = {node for node, n in same.items() if n >= MOST * len(different)}
-        template = {id(y) for pairs in matched for x, y in pairs if id(x) in fixed and x.text == y.text}
-    return ["\n".join(b.text for b in found if id(b) not in template) for found in content]
+        enough = MOST * len(different)
+        pages_with = Counter(text for i in different.values() for text in {b.text for b in text_blocks(trees[i])})
+        constant = {text for text, n in pages_with.items() if n >= enough}
+        if constant:
+            reference = trees[min(different.values(), key=lambda i: (len(content[i]), i))]
+            matched = [[(x, y) for x, y in align(reference, tree, constant) if x.text == y.text] for tree in trees]
+            same = Counter(id(x) for i in different.values() for x, _ in matched[i])
+            template = {id(y) for pairs in matched for x, y in pairs if same[id(x)] >= enough}
+    return ["\n".join(b.text for b in _without_frame(found, template)) for found in content]
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -197,14 +269,16 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     host = F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
-    grouped = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("key", "url"), "groups"))
+    # One column names the group: a shuffle by host alone could otherwise stand in for that by host and part.
+    group = F.concat_ws(" ", F.pmod(F.xxhash64("key", "url"), "groups"), "host")
+    grouped = rows.join(sizes, "host").select("key", "url", "html", group.alias("group"))
 
     def texts(group: pa.Table) -> pa.Table:
         found = main_texts(group["html"].to_pylist())
         return pa.table({"key": group["key"], "url": group["url"], "text": pa.array(found, pa.string())})
 
     kind = pages.schema[key].dataType.simpleString()
-    return (grouped.groupBy("host", "part").applyInArrow(texts, f"key {kind}, url string, text string")
+    return (grouped.groupBy("group").applyInArrow(texts, f"key {kind}, url string, text string")
             .withColumnRenamed("key", key).withColumnRenamed("url", url))
 
 

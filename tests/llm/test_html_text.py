@@ -1,6 +1,9 @@
 import random
+import time
 
-from recordforge.llm.html_text import align, extract_text, main_texts, parse
+from pyspark.sql import functions as F
+
+from recordforge.llm.html_text import align, extract_text, main_texts, match_trees, parse, shape_of
 
 
 def page(i, body, boxed=True):
@@ -52,3 +55,66 @@ def test_odd_pages(spark):
     assert texts[1000, None] == "no url" and texts[None, "http://a.example/n"] == "" and texts[1001, "odd"] == "deep"
     assert texts[1002, "http://b.example"].startswith("cut &quo") and len(texts[1003, "http://b.example"]) == 399_999
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_scripts_and_menus_below_many_levels_are_no_content():
+    deep = "<div>" * 110
+    html = f"{deep}<nav>Menu</nav><script>run()</script><p>Story<button>Like</button> goes on</p>" + "</div>" * 110 + "<p>End"
+    assert main_texts([html]) == ["Story goes on\nEnd"]
+    assert main_texts([f"<p>Before</p>{deep}<article>Story</article>"]) == ["Story"]
+
+
+def test_a_heading_that_articles_share_stays():
+    pages = [f"<p>Site</p><h1>Title {i}</h1><h2>Summary</h2><p>Text {i}</p><p>Imprint</p>" for i in range(10)]
+    assert main_texts(pages) == [f"Title {i}\nSummary\nText {i}" for i in range(10)]
+
+
+def brute_match(x, y):
+    """Size of the largest match of two trees by trying every order-preserving choice of children."""
+    if x.tag != y.tag or bool(x.text) != bool(y.text):
+        return 0
+    if x.text:
+        return 1 + (x.text == y.text)
+
+    def best(i, j):
+        if i == len(x.children) or j == len(y.children):
+            return 0
+        w = brute_match(x.children[i], y.children[j])
+        return max(best(i + 1, j), best(i, j + 1), w and w + best(i + 1, j + 1))
+
+    return 1 + best(0, 0)
+
+
+def test_alignment_equals_trying_all_matches():
+    dice = random.Random(5)
+
+    def html(depth=0):
+        return "".join(f"<p>{dice.choice('abc')}</p>" if depth == 2 or dice.random() < 0.6 else f"<{(tag := dice.choice(['div', 'ul']))}>{html(depth + 1)}</{tag}>"
+                       for _ in range(dice.randint(0, 4)))
+
+    for _ in range(300):
+        a, b = parse(html()), parse(html())
+        shapes = {}
+        assert match_trees(shape_of(a, set("abc"), shapes), shape_of(b, set("abc"), shapes), {})[0] == brute_match(a, b)
+
+
+def test_very_long_pages():
+    pages = ["<p>Site</p>" + "".join(f"<div><h3>{i} {n}</h3><p>Text {i} {n * 7}</p>More</div>" for n in range(5000)) + "<p>Imprint</p>" for i in range(6)]
+    start = time.monotonic()
+    texts = main_texts(pages)
+    assert time.monotonic() - start < 60
+    assert all(len(text.split("\n")) == 15_000 and text.startswith(f"{i} 0\n") for i, text in enumerate(texts))
+
+
+def test_a_large_host_is_spread_over_tasks(spark):
+    pages = spark.range(3000).selectExpr("id AS page_id", "concat('http://one.example/', id) AS url", "concat('<p>Text ', id) AS html")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    join = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = extract_text(pages).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", join)
+    assert len(tasks) > 4 and sum(r["count"] for r in tasks) == 3000
