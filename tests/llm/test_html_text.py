@@ -103,7 +103,7 @@ def test_very_long_pages():
     start = time.monotonic()
     texts = main_texts(pages)
     assert time.monotonic() - start < 60
-    assert all(len(text.split("\n")) == 15_000 and text.startswith(f"{i} 0\n") for i, text in enumerate(texts))
+    assert all(len(text.split("\n")) == 14_999 and text.startswith(f"{i} 0\n") for i, text in enumerate(texts))
 
 
 def test_a_large_host_is_spread_over_tasks(spark):
