@@ -47,14 +47,15 @@ def _enough_shared(counts_a: str, counts_b: str, threshold: int) -> Column:
     return 200 * shared >= F.lit(threshold - 0.5) * (F.length("A") + F.length("B"))
 
 
-def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -> DataFrame:
-    """Pairs of distinct values of ``col`` within equal ``key_cols`` whose ordered score reaches ``threshold``.
+def value_pairs(values: DataFrame, key_cols, col: str) -> DataFrame:
+    """Every two distinct values ``A`` < ``B`` of ``col`` within equal ``key_cols``, with their character counts.
 
-    Output: key columns, ``A`` < ``B`` (the two values) and ``SCORE`` = gestalt score of A against B.
+    The values of a block are dealt into buckets, so a crowded block spreads over many tasks.
     """
     key_cols = list(key_cols)
     distinct = values.select(*key_cols, F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    sizes = distinct.groupBy(*key_cols).agg(F.ceil(F.count(F.lit(1)) / BUCKET_VALUES).cast("int").alias("_n"))
+    sizes = (distinct.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+             .withColumn("_n", F.ceil(F.col("_n") / BUCKET_VALUES).cast("int")))
     dealt = (distinct.join(sizes, key_cols)
              .withColumn("_own", F.pmod(F.xxhash64("v"), "_n").cast("int")).withColumn("_chars", character_counts(F.col("v"))))
     left = dealt.select(*key_cols, F.col("v").alias("A"), F.col("_chars").alias("_ca"), F.col("_own").alias("_i"),
@@ -62,8 +63,16 @@ def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -
     right = dealt.select(*key_cols, F.col("v").alias("B"), F.col("_chars").alias("_cb"), F.col("_own").alias("_j"),
                          F.explode(F.sequence(F.lit(0), "_own")).alias("_i"))
     met = left.join(right, key_cols + ["_i", "_j"]).filter((F.col("_i") < F.col("_j")) | (F.col("A") < F.col("B")))
-    likely = (met.filter(length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold))
-              .select(*key_cols, F.least("A", "B").alias("A"), F.greatest("A", "B").alias("B")))
+    return met.select(*key_cols, F.least("A", "B").alias("A"), F.greatest("A", "B").alias("B"), "_ca", "_cb")
+
+
+def similar_value_pairs(values: DataFrame, key_cols, col: str, threshold: int) -> DataFrame:
+    """Pairs of distinct values of ``col`` within equal ``key_cols`` whose ordered score reaches ``threshold``.
+
+    Output: key columns, ``A`` < ``B`` (the two values) and ``SCORE`` = gestalt score of A against B.
+    """
+    likely = value_pairs(values, key_cols, col).filter(
+        length_compatible(F.length("A"), F.length("B"), threshold) & _enough_shared("_ca", "_cb", threshold)).drop("_ca", "_cb")
     return likely.withColumn("SCORE", score(F.col("A"), F.col("B"))).filter(F.col("SCORE") >= threshold)
 
 
@@ -111,12 +120,7 @@ def highest_scores(values: DataFrame, known: DataFrame, key_cols, col: str) -> D
 
 def all_value_pairs(values: DataFrame, key_cols, col: str) -> DataFrame:
     """Every pair of distinct values within equal keys, scored; for callers that must see every pair."""
-    key_cols = list(key_cols)
-    distinct = values.select(*key_cols, col).filter(F.col(col).isNotNull()).distinct()
-    left = distinct.select(*key_cols, F.col(col).alias("A"))
-    right = distinct.select(*key_cols, F.col(col).alias("B"))
-    pairs = left.join(right, key_cols, "inner").filter(F.col("A") < F.col("B"))
-    return pairs.withColumn("SCORE", score(F.col("A"), F.col("B")))
+    return value_pairs(values, key_cols, col).drop("_ca", "_cb").withColumn("SCORE", score(F.col("A"), F.col("B")))
 
 
 def _records(records: DataFrame) -> DataFrame:
