@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordforge.session import lineage_cut
+
 PAGES_PER_GROUP = 128
 MOST = 0.8  # share of pages on which a template block is the same
 FEWEST = 5  # different pages needed to tell a template
@@ -268,10 +270,11 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     """
     host = F.coalesce(F.regexp_extract(url, r"^\w+://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups"))
+    # Stored, so that Spark knows how small this table is and need not shuffle the pages for the join.
+    large = lineage_cut(rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("groups")).filter("groups > 1"), "large_hosts")
     # One column names the group: a shuffle by host alone could otherwise stand in for that by host and part.
-    group = F.concat_ws(" ", F.pmod(F.xxhash64("key", "url"), "groups"), "host")
-    grouped = rows.join(sizes, "host").select("key", "url", "html", group.alias("group"))
+    group = F.concat_ws(" ", F.pmod(F.xxhash64("key", "url"), F.coalesce("groups", F.lit(1))), "host")
+    grouped = rows.join(large, "host", "left").select("key", "url", "html", group.alias("group"))
 
     def texts(group: pa.Table) -> pa.Table:
         found = main_texts(group["html"].to_pylist())
