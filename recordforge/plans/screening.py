@@ -69,8 +69,7 @@ def screen_updates(spark: SparkSession, tables_dir: str, out_dir: str, threshold
     stored = C.match_projection(CR.corrected_cleaned(spark, tables_dir))
     screened = work.keep(screened_changes(stored, changes, threshold), "screened")
     routed = lambda route: sent.join(screened.filter(F.col("ROUTE") == route).select("UPDATE_ID"), "UPDATE_ID", "left_semi")
-    state = INC.merge_winners(INC.initial_state(INC.feed_records(spark, tables_dir)), INC.winning_changes(routed("push")))
-    S.write_table(state.select(*INC.RECORD, *INC.TEXT, "LAST_UPDATE_ID"), f"{out_dir}/records")
+    S.write_table(INC.current_records(INC.feed_records(spark, tables_dir), routed("push")), f"{out_dir}/records")
     for route in ("review", "quarantine"):
         S.write_table(routed(route), f"{out_dir}/{route}")
     return screened

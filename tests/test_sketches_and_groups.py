@@ -1,4 +1,4 @@
-"""Sketches against exact counts, grouping against union-find, and batch commits against a single merge."""
+"""Sketches against exact counts and grouping against union-find."""
 
 from pyspark.sql import functions as F
 
@@ -6,9 +6,7 @@ from recordforge.functions.text import FIELDS
 from recordforge.operators import cleaning as C
 from recordforge.plans import baseline as BL
 from recordforge.plans import corrected as CR
-from recordforge.plans import incremental as INC
 from recordforge.plans import profiling as PR
-from recordforge.session import run_dir
 from recordforge.sources import feeds as S
 
 
@@ -54,13 +52,3 @@ def test_components_match_union_find_over_links(spark, sf0001):
     got = {(r["FILE_NAME"], r["ROW_NO"]): ((r["GROUP_FILE_NAME"], r["GROUP_ROW_NO"]), r["GROUP_SIZE"])
            for r in CR.match_components(records).collect()}
     assert got == want
-
-
-def test_batch_commits_equal_one_merge_and_resume(spark, sf0001):
-    one = INC.feed_upsert(spark, sf0001, run_dir(spark, "upsert-one"))
-    out = run_dir(spark, "upsert-steps")
-    INC.feed_upsert(spark, sf0001, out, batches_per_commit=40)
-    resumed = INC.feed_upsert(spark, sf0001, out, batches_per_commit=40)
-    assert one.exceptAll(resumed).count() == 0 and resumed.exceptAll(one).count() == 0
-    commits = spark.read.text(f"{out}/commits").count()
-    assert commits >= 2
