@@ -2,20 +2,20 @@
 
 Every text is the set of its distinct n-grams. All sets share one global order,
 n-grams that are common in the corpus last. Two sets as similar as asked for
-must share one of their first n-grams, which finds the candidates. Candidates
-of one set are stored in a prefix tree and compared in a single traversal:
-sets that start alike share the overlap counted so far, and a branch is left
-as soon as its remaining n-grams cannot reach the needed overlap.
-
-Within a crowd of near copies not all pairs are compared. Each set is first
-compared with one leader, the set of lowest id on most of its first n-grams;
-after grouping, only pairs across different groups remain to be compared. So
-no link that would join two groups is lost.
+must share one of their first n-grams, which decides where sets meet. Those that
+meet are stored in a prefix tree, and each set is compared with all others in
+one traversal: sets that start alike share the overlap counted so far, and a
+branch is left as soon as its remaining n-grams cannot reach the needed overlap.
+
+Pairs are never rows. A task passes on only the links that connect its similar
+sets, so a crowd of near copies gives about as many links as it has members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,10 @@ WIDTH = 5
 PERCENT = 75
 COMMON = 1 << 17  # n-grams ordered last; their choice affects speed only
 COMMON_IN_TASK = 8
-BLOCK_SETS = 256  # sets of a crowd that are compared in one task
-GRAM_BYTES = 5  # of a hash, kept for comparing two sets
+FEW_HOMES = 4
+BLOCK_GRAMS = 1 << 17  # of the sets in one prefix tree
+CUTS = [0, *(8 << 2 * i for i in range(16))]  # depths at which the edges of a prefix tree end
+GRAM_BYTES = 6  # of a hash, kept for comparing two sets
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -133,43 +135,87 @@ def _unpack(packed: bytes) -> np.ndarray:
     return grams.view(">u8").ravel().astype(np.uint64)
 
 
-def similar_in_tree(probe: bytes, sets: list[bytes], percent: int = PERCENT) -> list[bool]:
-    """Which ``sets`` reach the similarity with ``probe``; all are packed n-grams.
+class PrefixTree:
+    """Sets of n-gram numbers below common prefixes, cut into edges at the depths ``CUTS``.
 
-    The sets in order of their bytes are the leaves of a prefix tree from left to
-    right. The overlap at each depth of the last path is kept, so the next set
-    starts where its path branches off, or is skipped with a branch already left.
+    Sets that agree down to a cut share the edge that ends there, and so the overlap counted on it.
     """
-    target = _unpack(probe)
-    needed = lambda size: -(-percent * (len(target) + size) // (100 + percent))
-    out, path, overlap, left_at = [False] * len(sets), np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64), None
-    for i in sorted(range(len(sets)), key=sets.__getitem__):
-        own = _unpack(sets[i])
-        short = min(len(path), len(own))
-        differs = np.flatnonzero(path[:short] != own[:short])
-        depth = int(differs[0]) if len(differs) else short
-        if left_at is not None and depth >= left_at:
-            continue
-        at = np.searchsorted(target, own[depth:])
-        hits = target[np.minimum(at, len(target) - 1)] == own[depth:]
-        overlap, path = np.concatenate((overlap[:depth + 1], overlap[depth] + np.cumsum(hits))), own
-        out[i] = bool(overlap[-1] >= needed(len(own)))
-        # At best, a set of this branch goes on with all that the probe has left and nothing else.
-        rest = len(target) - at - hits
-        hopeless = np.flatnonzero(overlap[depth + 1:] + rest < needed(np.arange(depth + 1, len(own) + 1) + rest))
-        left_at = depth + int(hopeless[0]) + 1 if len(hopeless) else None
-    return out
-
-
-def _enough(shared: str, size: str, other: str, percent: int):
-    """Whether two sets are near enough in size, and share enough of their first n-grams, to be similar.
-
-    Similar sets of these sizes share ``overlap`` n-grams. The first of them stand early
-    in both sets: all but those that fit behind the first n-grams of the larger set.
+
+    def __init__(self, sets: list[np.ndarray], percent: int = PERCENT):
+        self.percent, self.count = percent, len(sets)
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
+        sets, size = [sets[i] for i in order], np.array([len(sets[i]) for i in order])
+        shared = np.zeros(len(sets), dtype=np.int64)  # length of the prefix that a set has in common with the one before
+        for i in range(1, len(sets)):
+            short = min(size[i - 1], size[i])
+            differs = sets[i - 1][:short] != sets[i][:short]
+            at = int(differs.argmax()) if short else 0
+            shared[i] = at if short and differs[at] else short
+        self.levels, above = [], np.zeros(len(sets), dtype=np.int64)
+        for top, bottom in zip(CUTS, CUTS[1:]):
+            inside = np.flatnonzero(size > top)
+            if not len(inside):
+                break
+            opens = (np.diff(inside, prepend=-2) > 1) | (shared[inside] < np.minimum(size[inside], bottom))
+            first, edge = np.flatnonzero(opens), np.cumsum(opens) - 1
+            runs = [sets[i][top:bottom] for i in inside[first]]
+            length = np.array([len(run) for run in runs])
+            ends = size[inside] <= bottom
+            self.levels.append({
+                "grams": np.concatenate(runs), "start": np.cumsum(length) - length, "length": length, "depth": top + length,
+                "last": np.array([run[-1] for run in runs]), "parent": above[inside[first]],
+                "least": np.minimum.reduceat(size[inside], first), "most": np.maximum.reduceat(size[inside], first),
+                "set": np.array(order)[inside[ends]], "edge": edge[ends], "size": size[inside[ends]]})
+            above[inside] = edge
+
+    def similar(self, probe: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """The sets that are similar to ``probe``; ``held`` marks its n-grams among all numbers.
+
+        All branches go down together. One is left when its remaining n-grams, or those that the
+        probe has left, cannot reach the overlap needed any more.
+        """
+        needed = lambda size: -(-self.percent * (len(probe) + size) // (100 + self.percent))
+        found, before = [], np.zeros(self.count, dtype=np.int64)
+        for level in self.levels:
+            edges = np.flatnonzero(before[level["parent"]] >= 0)
+            if not len(edges):
+                break
+            length = level["length"][edges]
+            start = np.cumsum(length) - length
+            at = np.repeat(level["start"][edges] - start, length) + np.arange(length.sum())
+            overlap = before[level["parent"][edges]] + np.add.reduceat(held[level["grams"][at]], start, dtype=np.int64)
+            rest = np.minimum(len(probe) - np.searchsorted(probe, level["last"][edges], side="right"), level["most"][edges] - level["depth"][edges])
+            before = np.full(len(level["parent"]), -1)
+            before[edges] = np.where(overlap + rest >= needed(level["least"][edges]), overlap, -1)
+            found.append(level["set"][before[level["edge"]] >= needed(level["size"])])
+        return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
+
+
+def links_among(ids: list[int], packed: list[bytes], blocks: list[int], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect all similar sets: those of two blocks with each other, or those of a single block among themselves.
+
+    A link between sets already connected says nothing new and is left out.
     """
-    overlap = F.ceil(percent * (F.col(size) + F.col(other)) / (100 + percent))
-    alike = 100 * F.least(size, other) >= percent * F.greatest(size, other)
-    return alike & (F.col(shared) > overlap - F.ceil(percent * F.greatest(size, other) / 100))
+    grams, numbers = np.unique(np.concatenate([_unpack(p) for p in packed]), return_inverse=True)
+    sets = np.split(numbers, np.cumsum([len(p) // GRAM_BYTES for p in packed])[:-1])
+    stored = [i for i, block in enumerate(blocks) if block == max(blocks)]
+    probes = [i for i, block in enumerate(blocks) if block == min(blocks)]
+    tree, held, root, links = PrefixTree([sets[i] for i in stored], percent), np.zeros(len(grams), dtype=bool), list(range(len(ids))), []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for probe in probes:
+        held[sets[probe]] = True
+        for other in tree.similar(sets[probe], held).tolist():
+            one, two = find(probe), find(stored[other])
+            if one != two:
+                root[two] = one
+                links.append((ids[probe], ids[stored[other]]))
+        held[sets[probe]] = False
+    return links
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -177,34 +223,73 @@ def _grouped(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
 
 
-def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links ``src, dst`` among the pairs ``a, b``: those whose similarity reaches ``percent``.
+def _may_share_enough(shared: str, size: str, least: str, most: str, percent: int):
+    """Whether ``shared`` first n-grams allow a set of ``size`` to be similar to one of ``least`` to ``most`` n-grams.
+
+    Similar sets share at least ``overlap`` n-grams. The first of them stand early in both sets: all but those
+    that fit behind the first n-grams of the larger one. Fewest are needed at the ends of the range of sizes,
+    but for rounding, which two n-grams make up for.
+    """
+    def enough(other):
+        overlap = F.ceil(percent * (F.col(size) + other) / (100 + percent))
+        return F.col(shared) > overlap - F.ceil(percent * F.greatest(F.col(size), other) / 100) - 2
+    low = F.greatest(F.col(least), F.ceil(percent * F.col(size) / 100))
+    high = F.least(F.col(most), F.floor(100 * F.col(size) / percent))
+    return (low <= high) & (enough(low) | enough(high))
 
-    Sets that are compared with each other mostly share their smallest partner. They meet
-    in the task named by it, so a set travels once for all its pairs there, and crowds are
-    split by hash into blocks of about ``BLOCK_SETS`` sets.
+
+def _meetings(candidates: DataFrame, percent: int) -> DataFrame:
+    """``place, set_id, size``: where sets meet that share one of their first n-grams.
+
+    The home of a set is the leader it shares most of them with, so near copies meet at home, once for
+    all their n-grams. Where an n-gram is found in a few homes, its sets also visit the other ones, if they share
+    enough there. N-grams found in more homes are passages of otherwise different texts: their sets meet at
+    the n-gram, and n-grams with the same sets are one place.
+    """
+    homes = (candidates.groupBy("set_id", "leader").agg(F.count("*").alias("n"))
+             .groupBy("set_id").agg(F.max(F.struct("n", "leader"))["leader"].alias("home")))
+    members = candidates.select("gram", "set_id", "size").join(homes, "set_id")
+    sides = members.groupBy("gram", "home").agg(F.min("size").alias("least"), F.max("size").alias("most"),
+                                                F.bit_xor(F.xxhash64("set_id")).alias("crowd"))
+    spread = sides.groupBy("gram").agg(F.count("*").alias("homes"), F.bit_xor("crowd").alias("crowd")).filter("homes > 1")
+    members = members.join(spread, "gram")
+    visits = (members.filter(F.col("homes") <= FEW_HOMES).join(sides.withColumnRenamed("home", "other").drop("crowd"), "gram")
+              .filter("home != other").groupBy("set_id", "size", "home", "other")
+              .agg(F.count("*").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+              .filter(_may_share_enough("n", "size", "least", "most", percent))
+              .select(F.xxhash64(F.least("home", "other"), F.greatest("home", "other")).alias("place"), "set_id", "size"))
+    crowds = members.filter(F.col("homes") > FEW_HOMES).select(F.col("crowd").alias("place"), "set_id", "size")
+    at_home = candidates.select("set_id", "size").distinct().join(homes, "set_id").select(F.col("home").alias("place"), "set_id", "size")
+    return at_home.unionByName(visits).unionByName(crowds).distinct()
+
+
+def _links(texts: DataFrame, meetings: DataFrame, width: int, percent: int) -> DataFrame:
+    """``src, dst``: links that connect all similar sets that meet.
+
+    A crowded place is split into blocks of about ``BLOCK_GRAMS`` n-grams, and every two blocks meet in a task.
     """
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    homes = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("home"))
-    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    homes = homes.join(crowds, "home").select("a", F.struct("home", F.pmod(F.xxhash64("a"), "blocks").alias("block")).alias("home"))
-    met = (pairs.join(homes, "a").withColumnRenamed("home", "home_a")
-           .join(homes.select(F.col("a").alias("b"), F.col("home").alias("home_b")), "b")
-           .withColumn("task", F.xxhash64("home_a", "home_b")).select("task", "a", "b"))
-    members = met.select(F.col("task").alias("place"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    places = (meetings.groupBy("place").agg(F.count("*").alias("sets"), F.ceil(F.sum("size") / BLOCK_GRAMS).alias("blocks"))
+              .filter("sets > 1").drop("sets"))
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
+    members = (meetings.join(places, "place").withColumn("block", block)
+               .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .select(F.xxhash64("place", F.least("block", "with"), F.greatest("block", "with")).alias("place"), "set_id", "block"))
     wanted = bloom_filter(members, "set_id")
-    sets = members.join(_grams_of(texts, wanted, width).dropDuplicates(["set_id"]), "set_id").select("place", "set_id", "grams")
+    sets = members.join(_grams_of(texts, wanted, width).dropDuplicates(["set_id"]), "set_id").select("place", "set_id", "block", "grams")
 
-    def compare(asked: pa.Table, present: pa.Table) -> pa.Table:
-        packed = dict(zip(present["set_id"].to_pylist(), present["grams"].to_pylist()))
-        partners: dict[int, list[int]] = {}
-        for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist()):
-            partners.setdefault(a, []).append(b)
-        found = [(a, b) for a, others in partners.items()
-                 for b, similar in zip(others, similar_in_tree(packed[a], [packed[b] for b in others], percent)) if similar]
-        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("place", "set_id", "block", "grams"))))
+        links: list[tuple[int, int]] = []
+        for _, present in groupby(rows, key=itemgetter(0)):
+            _, ids, blocks, packed = zip(*present)
+            links += links_among(ids, packed, blocks, percent) if len(ids) > 1 else []
+            if len(links) > 10_000:
+                yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*links)], ["src", "dst"])
+                links = []
+        if links:
+            yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*links)], ["src", "dst"])
 
-    return met.groupBy("task").cogroup(sets.groupBy("place")).applyInArrow(compare, "src long, dst long")
+    return sets.repartition("place").sortWithinPartitions("place").mapInArrow(compare, "src long, dst long").distinct()
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -223,30 +308,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     shared = Window.partitionBy("gram")
     candidates = work.keep(
         _first_grams(texts, _common_grams(texts, width), width, percent)
-        .withColumn("leader", F.min(F.struct("set_id", "size")).over(shared)).withColumn("last", F.max("set_id").over(shared))
-        .filter(F.col("leader.set_id") != F.col("last")).drop("last").distinct(), "candidates")
-
-    led = (candidates.filter(F.col("set_id") != F.col("leader.set_id"))
-           .groupBy("set_id", "size", "leader").agg(F.count("*").alias("n"))
-           .filter(_enough("n", "size", "leader.size", percent))
-           .filter(400 * F.col("n") > (100 - percent) * 3 * F.col("size"))  # three in four first n-grams; the rest comes later
-           .groupBy("set_id").agg(F.max(F.struct("n", "leader.set_id"))["set_id"].alias("a")))
-    links = work.keep(_similar(texts, work.keep(led.select("a", F.col("set_id").alias("b")), "led"), width, percent), "links")
-    groups = work.keep(_grouped(links), "groups")
-
-    labelled = (candidates.drop("leader").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-                .withColumn("label", F.coalesce("label", "set_id")))
-    open_ = work.keep(
-        labelled.withColumn("low", F.min("label").over(shared)).withColumn("high", F.max("label").over(shared))
-        .filter("low != high").drop("low", "high"), "open")
-    one, two = (open_.select("gram", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "label")]) for side in "ab")
-    across = (one.join(two, "gram").filter("label_a < label_b").groupBy("set_id_a", "size_a", "set_id_b", "size_b")
-              .agg(F.count("*").alias("n")).filter(_enough("n", "size_a", "size_b", percent))
-              .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")))
-    late = work.keep(_similar(texts, work.keep(across, "across"), width, percent), "late_links")
-    if not late.isEmpty():
-        groups = work.keep(_grouped(links.unionByName(late)), "all_groups")
-    for table in ("candidates", "open"):
+        .withColumn("leader", F.min("set_id").over(shared)).withColumn("last", F.max("set_id").over(shared))
+        .filter("leader != last").drop("last").distinct(), "candidates")
+    meetings = work.keep(_meetings(candidates, percent), "meetings")
+    groups = work.keep(_grouped(work.keep(_links(texts, meetings, width, percent), "links")), "groups")
+    for table in ("candidates", "meetings"):
         work.drop(table)
 
     labelled = keys.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))

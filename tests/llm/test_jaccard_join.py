@@ -1,21 +1,24 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordforge.llm import jaccard_join
-from recordforge.llm.jaccard_join import pack, similar_groups, similar_in_tree
+from recordforge.llm.jaccard_join import PrefixTree, similar_groups
 
 SETS = st.lists(st.integers(0, 14), min_size=1, max_size=12, unique=True).map(sorted)
 
 
 @settings(max_examples=300)
-@given(SETS, st.lists(SETS, max_size=12))
-def test_the_tree_finds_what_all_comparisons_find(probe, sets):
-    packed = lambda s: pack(np.array(s, dtype=np.uint64) << np.uint64(40))
-    want = [100 * len(set(probe) & set(s)) >= 75 * len(set(probe) | set(s)) for s in sets]
-    assert similar_in_tree(packed(probe), [packed(s) for s in sets]) == want
+@given(SETS, st.lists(SETS, min_size=1, max_size=12), st.sampled_from([[0, 99], [0, 1, 3, 99], [0, 2, 4, 6, 99]]))
+def test_the_tree_finds_what_all_comparisons_find(probe, sets, cuts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jaccard_join, "CUTS", cuts)
+        found = PrefixTree([np.array(s) for s in sets]).similar(np.array(probe), np.isin(np.arange(15), probe))
+    want = [i for i, s in enumerate(sets) if 100 * len(set(probe) & set(s)) >= 75 * len(set(probe) | set(s))]
+    assert sorted(found.tolist()) == want
 
 
 def brute_force(texts):
@@ -33,8 +36,10 @@ def brute_force(texts):
     return [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
-def test_groups_equal_all_comparisons(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 3)
+@pytest.mark.parametrize("few_homes", [1, 2, 50])
+def test_groups_equal_all_comparisons(spark, monkeypatch, few_homes):
+    monkeypatch.setattr(jaccard_join, "BLOCK_GRAMS", 150)
+    monkeypatch.setattr(jaccard_join, "FEW_HOMES", few_homes)
     dice = random.Random(8)
     word = lambda: dice.choice("abcdefghijklmnopqrstuvwxyz") + dice.choice("abcdefghijk")
     passage = [word() for _ in range(30)]
