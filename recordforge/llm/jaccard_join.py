@@ -15,7 +15,7 @@ no link that would join two groups is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -177,12 +177,30 @@ def _grouped(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
 
 
+def spanning_links(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of the links that connect what the ones before them left apart."""
+    root: dict[int, int] = {}
+
+    def find(one: int) -> int:
+        while root.setdefault(one, one) != one:
+            root[one] = one = root[root[one]]
+        return one
+
+    kept = []
+    for a, b in links:
+        one, two = find(a), find(b)
+        if one != two:
+            root[two] = one
+            kept.append((a, b))
+    return kept
+
+
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The links ``src, dst`` among the pairs ``a, b``: those whose similarity reaches ``percent``.
+    """Links ``src, dst`` that connect the pairs ``a, b`` whose similarity reaches ``percent``.
 
     Sets that are compared with each other mostly share their smallest partner. They meet
     in the task named by it, so a set travels once for all its pairs there, and crowds are
-    split by hash into blocks of about ``BLOCK_SETS`` sets.
+    split by hash into blocks of about ``BLOCK_SETS`` sets. A task passes on fewer links than it has sets.
     """
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     homes = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("home"))
@@ -200,8 +218,8 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
         partners: dict[int, list[int]] = {}
         for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist()):
             partners.setdefault(a, []).append(b)
-        found = [(a, b) for a, others in partners.items()
-                 for b, similar in zip(others, similar_in_tree(packed[a], [packed[b] for b in others], percent)) if similar]
+        found = spanning_links((a, b) for a, others in partners.items()
+                               for b, similar in zip(others, similar_in_tree(packed[a], [packed[b] for b in others], percent)) if similar)
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
     return met.groupBy("task").cogroup(sets.groupBy("place")).applyInArrow(compare, "src long, dst long")
