@@ -2,11 +2,11 @@
 
 Vectors lie in lists around centres, and a query looks only into the lists whose centres
 suit it best. Within a list, the first columns of all vectors are compared first. A random
-rotation, applied to vectors and queries alike, spreads every difference evenly over the
-columns, so a partial distance tells how far the whole one will reach: what the remaining
-columns add to the inner product is close to normal with a spread known from the lengths
-left over. A candidate that would need more than ``CAUTION`` times that spread to come
-among the best is abandoned; the others go on with the next block of columns.
+rotation, applied to vectors and queries alike, spreads every inner product evenly over the
+columns, whatever directions the vectors share: a share of the columns holds that share of
+the product, give or take a spread known from the lengths of the two vectors. A candidate
+whose first columns stay more than ``CAUTION`` times that spread below what one of the best
+would have there is abandoned; the others go on with the next block of columns.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ FIRST_ROWS = 1024
 ROWS = 4096
 QUERIES = 1024
 SEGMENT_ROWS = 1 << 19
+FEW = 0.02  # share of pairs below which they go on one by one, not as a whole matrix
 
 
 class Index(NamedTuple):
@@ -38,8 +39,11 @@ class Index(NamedTuple):
     rotation: np.ndarray
 
 
-def fit_index(sample: np.ndarray, neighbours: int, recall: float = RECALL) -> Index:
-    """Lists for vectors like those of ``sample``, and as many probes as find ``recall`` of the neighbours within it."""
+def fit_index(sample: np.ndarray, neighbours: int, recall: float = RECALL, queries: np.ndarray | None = None) -> Index:
+    """Lists for vectors like those of ``sample``, and as many probes as find ``recall`` of the neighbours within it.
+
+    The neighbours are those of ``queries``, or of some of the sample itself.
+    """
     dice = np.random.default_rng(11)
     rows = sample.astype(np.float64)
     n, width = rows.shape
@@ -51,11 +55,15 @@ def fit_index(sample: np.ndarray, neighbours: int, recall: float = RECALL) -> In
         np.add.at(sums, own, rows)
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
     own = _nearest_centre(rows, centres)
-    asked = dice.choice(n, min(n, QUERIES), replace=False)
-    products = rows[asked] @ rows.T
-    products[np.arange(len(asked)), asked] = -np.inf
+    asked = sample[dice.choice(n, min(n, QUERIES), replace=False)] if queries is None else queries
+    places = {row.tobytes(): i for i, row in enumerate(sample)}
+    selves = [(i, places[row.tobytes()]) for i, row in enumerate(asked) if row.tobytes() in places]
+    asked = asked.astype(np.float64)
+    products = asked @ rows.T
+    for i, own_row in selves:
+        products[i, own_row] = -np.inf
     best = np.argsort(-products, axis=1)[:, :max(1, min(neighbours, n - 1))]
-    turn = np.argsort(np.argsort(-(rows[asked] @ centres.T), axis=1), axis=1)  # when each list is looked into
+    turn = np.argsort(np.argsort(-(asked @ centres.T), axis=1), axis=1)  # when each list is looked into
     needed = np.sort(np.take_along_axis(turn, own[best], axis=1), axis=None)
     probes = int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1
     return Index(centres, probes, np.linalg.qr(dice.standard_normal((width, width)))[0])
@@ -78,7 +86,7 @@ def _probed(index: Index, queries: np.ndarray) -> np.ndarray:
 
 
 class Segment:
-    """Vectors of one or more lists, rotated, with the length left over after each block of columns."""
+    """Vectors of one or more lists, rotated, with their lengths."""
 
     def __init__(self, index: Index, vectors: np.ndarray, lists: np.ndarray, keys: list[list[int]]):
         # The vectors compared first, in full, come from all over the segment.
@@ -86,14 +94,14 @@ class Segment:
         first = np.arange(len(vectors)) % step == 0
         order = np.lexsort((lists, ~first))
         self.index, self.vectors, self.lists, self.first = index, vectors[order], lists[order], int(first.sum())
-        self.rotated, self.rest = _rotate(index, self.vectors)
+        self.rotated, self.lengths = _rotate(index, self.vectors)
         self.keys = [keys[i] for i in order]
         self.smallest = np.array([own[0] for own in self.keys], dtype=np.int64)
 
     def nearest(self, queries: np.ndarray, k: int) -> Iterator[tuple[list[float], list[int]]]:
         """Scores and keys of the best ``k`` found for each query, best first, equal scores by key."""
         probed = _probed(self.index, queries)
-        rotated, rest = _rotate(self.index, queries)
+        rotated, lengths = _rotate(self.index, queries)
         exact = lambda i, j: np.einsum("ij,ij->i", self.vectors[i].astype(np.float64), queries[j].astype(np.float64))
         products = self.rotated[:self.first] @ rotated.T
         if self.first > k:
@@ -107,7 +115,7 @@ class Segment:
             end = min(at + ROWS, int(np.searchsorted(self.lists[self.first:], self.lists[at], side="right")) + self.first)
             ask = np.flatnonzero(probed[:, self.lists[at]])
             if len(ask):
-                i, j = self._survivors(slice(at, end), rotated[ask], rest[ask], _bars(best, len(queries), k)[ask])
+                i, j = self._survivors(slice(at, end), rotated[ask], lengths[ask], _bars(best, len(queries), k)[ask])
                 if len(i):
                     i, j = i + at, ask[j]
                     best = self._best(*(np.concatenate(pair) for pair in zip(best, (i, j, exact(i, j)))), k)
@@ -124,19 +132,25 @@ class Segment:
         kept = np.arange(len(j)) - np.searchsorted(j, j) < k
         return i[kept], j[kept], scores[kept]
 
-    def _survivors(self, rows: slice, queries: np.ndarray, rest: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _survivors(self, rows: slice, queries: np.ndarray, lengths: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and query that no block of columns ruled out."""
-        vectors, left = self.rotated[rows], self.rest[rows]
+        vectors, own, bars = self.rotated[rows], self.lengths[rows], bars.astype(np.float32)
         width = vectors.shape[1]
-        spread = lambda block: CAUTION / max(1, width - (block + 1) * BLOCK_COLUMNS) ** 0.5
-        partial = vectors[:, :BLOCK_COLUMNS] @ queries[:, :BLOCK_COLUMNS].T
-        i, j = np.nonzero(partial + (spread(0) * left[:, :1]) * rest[:, 0] >= bars)
-        sums = partial[i, j]
-        for block in range(1, left.shape[1]):
-            columns = slice(block * BLOCK_COLUMNS, (block + 1) * BLOCK_COLUMNS)
-            sums = sums + np.einsum("ij,ij->i", vectors[:, columns][i], queries[:, columns][j])
-            kept = sums + spread(block) * left[i, block] * rest[j, block] >= bars[j]
-            i, j, sums = i[kept], j[kept], sums[kept]
+        sums, i, j = np.zeros((len(vectors), len(queries)), dtype=np.float32), None, None
+        for start in range(0, width, BLOCK_COLUMNS):
+            columns = slice(start, start + BLOCK_COLUMNS)
+            share = min(1.0, (start + BLOCK_COLUMNS) / width)
+            spread = np.float32(CAUTION * (share * (1 - share) / width) ** 0.5)
+            if i is None:
+                sums += vectors[:, columns] @ queries[:, columns].T
+                kept = sums >= np.float32(share) * bars - spread * np.hypot(own[:, None] * lengths, bars) if share < 1 else sums >= bars
+                if share == 1 or np.count_nonzero(kept) < FEW * kept.size:
+                    i, j = np.nonzero(kept)
+                    sums = sums[i, j]
+            else:
+                sums = sums + np.einsum("ij,ij->i", vectors[i, columns], queries[j, columns])
+                kept = sums >= (share * bars[j] - spread * np.hypot(own[i] * lengths[j], bars[j]) if share < 1 else bars[j])
+                i, j, sums = i[kept], j[kept], sums[kept]
         return i, j
 
 
@@ -149,10 +163,9 @@ def _bars(best: tuple[np.ndarray, np.ndarray, np.ndarray], n: int, k: int) -> np
 
 
 def _rotate(index: Index, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rotated rows, and the length of what follows each block of their columns."""
+    """Rotated rows, and their lengths."""
     rotated = (rows @ index.rotation).astype(np.float32)
-    squares = np.add.reduceat(rotated ** 2, np.arange(0, rotated.shape[1], BLOCK_COLUMNS), axis=1)
-    return rotated, np.sqrt(np.maximum(squares.sum(axis=1, keepdims=True) - np.cumsum(squares, axis=1), 0))
+    return rotated, np.linalg.norm(rotated, axis=1)
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -168,8 +181,8 @@ def nearest_vectors(rows: DataFrame, is_query, key: str = "vec_id", vector: str
     """``query_id, rank, key, score``: for each row that meets ``is_query``, the ``k`` other rows with the largest inner product found.
 
     The lists are fitted on ``sample`` vectors, those with the smallest hashes; every vector is
-    in a list. A query looks into as many lists as find the share ``recall`` of the neighbours within
-    that sample; in a larger table the neighbours are nearer and the share found is higher. Scores are
+    in a list. A query looks into as many lists as find the share ``recall`` of the neighbours that up to
+    ``QUERIES`` of the queries have within that sample; in a larger table the neighbours are nearer and the share found is higher. Scores are
     exact inner products in double precision, equal ones in order of the key. With ``k`` other rows or fewer, all are returned.
 
     Equal vectors are compared once; of each the smallest ``k`` + 1 keys can matter. Null, zero and non-finite
@@ -184,9 +197,10 @@ def nearest_vectors(rows: DataFrame, is_query, key: str = "vec_id", vector: str
     queries = usable.join(rows.filter(is_query).select(F.col(key).alias("key")).distinct(), "key", "left_semi").distinct()
     asked = work.keep(queries.groupBy("vector").agg(F.min("key").alias("query")), "queries")
     fitted_on = _matrix(distinct.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample).toArrow()["vector"].combine_chunks())
-    if not len(fitted_on):
+    typical = asked.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(QUERIES).toArrow()["vector"].combine_chunks()
+    if not len(typical):
         return spark.createDataFrame([], f"query_id long, rank int, {key} long, score double")
-    index = fit_index(fitted_on, k, recall)
+    index = fit_index(fitted_on, k, recall, _matrix(typical))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordforge.llm.vector_search import embedding_neighbours, nearest_vectors
+from recordforge.llm.vector_search import Segment, _nearest_centre, embedding_neighbours, fit_index, nearest_vectors
 
 
 def plain(vectors, asked, k):
@@ -48,3 +48,14 @@ def test_finds_nine_in_ten_neighbours(spark, data_root, folder):
     assert got.keys() == want.keys() and all(len(own) == 20 for own in got.values())
     hits = [len({key for key, _ in got[q]} & {key for key, _ in want[q]}) for q in want]
     assert np.mean(hits) / 20 >= 0.9
+
+
+@pytest.mark.parametrize("shared", [0.0, 2.0])
+def test_finds_neighbours_that_share_a_direction(shared):
+    rows = (np.random.default_rng(5).normal(size=(12000, 64)) + shared).astype(np.float32)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    index = fit_index(rows[:4096], 20)
+    segment = Segment(index, rows, _nearest_centre(rows, index.centres), [[i] for i in range(len(rows))])
+    want = np.argsort(-(rows[:200].astype(np.float64) @ rows.T.astype(np.float64)), axis=1)[:, :21]
+    hits = [len(set(keys) & set(own)) for (_, keys), own in zip(segment.nearest(rows[:200], 21), want.tolist())]
+    assert np.mean(hits) / 21 >= 0.93
