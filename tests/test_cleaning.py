@@ -135,3 +135,18 @@ def test_quarantine_lists_missing_fields(spark):
     per_field = C.null_quarantine(df).collect()
     assert sorted(r["FIELD"] for r in per_field) == ["ADDRESS", "CITY", "ENTITY"]
     assert C.complete_rows(df).count() == 1
+
+
+@pytest.mark.parametrize("rules", [X.R.ADDRESS_RULES_BASELINE, X.R.ADDRESS_RULES_CORRECTED])
+def test_one_lookup_equals_all_rules_without_their_marks(spark, rules):
+    marks, words = X.rule_marks(rules)
+    assert {"BLVD", "HWY"} <= set(marks) and words["NE"] == "NORTH EAST"
+    texts = spark.createDataFrame([(f"12 {a} {b}  5{a}",) for a in [*words, *marks, "MAIN"] for b in ("STE 5", "N", "ROAD")], "v string")
+    both = texts.select(X.standardize_address(F.col("v"), rules), X.apply_regex_rules(F.col("v"), rules)).collect()
+    assert [r[0] for r in both] == [r[1] for r in both]
+
+
+def test_corrected_text_is_worked_out_once(spark):
+    rows = spark.createDataFrame([(" Caf\u00e9-Bar ",)], "v string").select(X.corrected_text(F.col("v")).alias("v"))
+    assert rows.first()["v"] == "CAFE BAR"
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
