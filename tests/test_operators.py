@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recordforge.operators import components
 from recordforge.operators.components import connected_components
 from recordforge.operators.numbering import number_rows
 
@@ -44,3 +45,14 @@ def test_components_match_union_find(spark):
     e = spark.createDataFrame(edges, "src long, dst long")
     got = {r["id"]: r["label"] for r in connected_components(v, e).collect()}
     assert got == _union_find(n, edges)
+
+
+def test_grouping_compares_no_labels_by_a_join_of_their_own(spark, monkeypatch):
+    vertices = spark.range(40)
+    edges = spark.range(39).selectExpr("id + 1 AS src", "id AS dst")
+    joins, rounds = [], []
+    join, cut = type(vertices).join, components.lineage_cut
+    monkeypatch.setattr(type(vertices), "join", lambda self, *a, **k: joins.append(1) or join(self, *a, **k))
+    monkeypatch.setattr(components, "lineage_cut", lambda df, name: rounds.append(name) or cut(df, name))
+    assert {r["label"] for r in components.connected_components(vertices, edges).collect()} == {0}
+    assert len(joins) == 3 * (rounds.count("cc_labels") - 1) + 1
