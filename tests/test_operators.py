@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -56,3 +57,29 @@ def test_grouping_compares_no_labels_by_a_join_of_their_own(spark, monkeypatch):
     monkeypatch.setattr(components, "lineage_cut", lambda df, name: rounds.append(name) or cut(df, name))
     assert {r["label"] for r in components.connected_components(vertices, edges).collect()} == {0}
     assert len(joins) == 3 * (rounds.count("cc_labels") - 1) + 1
+
+
+def test_edges_within_places_connect_without_rounds(spark, monkeypatch):
+    chains = spark.range(4000).selectExpr("id AS src", "id + 8 AS dst", "id % 8 AS place")
+    rounds, cut = [], components.lineage_cut
+    monkeypatch.setattr(components, "lineage_cut", lambda df, name: rounds.append(name) or cut(df, name))
+    got = components.components_by_place(spark.range(4009), chains, ["place"]).collect()
+    assert {r["id"]: r["label"] for r in got} == {i: i % 8 for i in range(4008)} | {4008: 4008}
+    assert rounds.count("cc_labels") == 1
+
+
+@pytest.mark.parametrize("portion", [1, 7, 1 << 20])
+def test_components_may_cross_places_and_portions(spark, monkeypatch, portion):
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", portion)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        rnd = random.Random(4)
+        edges = [(rnd.randrange(200), rnd.randrange(200)) for _ in range(110)]
+        record = "named_struct('file', CAST({0} % 2 AS INT), 'row', IF({0} = 7, NULL, {0}))"
+        frame = spark.createDataFrame([(a, b, rnd.randrange(3)) for a, b in edges], "a long, b long, place int").selectExpr(
+            record.format("a") + " AS src", record.format("b") + " AS dst", "place")
+        vertices = spark.range(200).selectExpr(record.format("id") + " AS id")
+        plain = connected_components(vertices, frame).collect()
+        assert sorted(map(str, components.components_by_place(vertices, frame, ["place"]).collect())) == sorted(map(str, plain))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
