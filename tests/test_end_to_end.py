@@ -58,6 +58,14 @@ def test_corrected_master_accounts_for_every_record(spark):
     assert all(r["s"] == 1 for r in per_id)
 
 
+def test_stored_listings_name_the_business_of_every_record(spark, tmp_path):
+    cleaned = _rows(spark).withColumns({"CLEAN_ENTITY": F.col("ENTITY"), "CLEAN_ADDRESS": F.col("ADDRESS")})
+    _, lineage, _ = CR.build_master(cleaned, str(tmp_path))
+    want = {(*r[:4], r["ID"]) for r in cleaned.join(lineage, ["FILE_NAME", "ROW_NO"]).select(*CR.VALUE, "ID").collect()}
+    got = [tuple(r) for r in CR.mastered_listings(spark, str(tmp_path)).collect()]
+    assert set(got) == want and len(got) == len(want) < len(CASE)
+
+
 def test_exact_duplicates_agree_between_blocks(spark, sf001):
     from recordforge.operators import blocking as B
     rows = BL.complete(spark, sf001)
