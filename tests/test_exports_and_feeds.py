@@ -102,3 +102,12 @@ def test_repeats_add_no_links(spark):
     records = spark.createDataFrame(rows, "FILE_NAME int, ROW_NO long, ENTITY string, ADDRESS string, CITY string, ZIPCODE string")
     got = {(r["ENTITY_1"], r["ENTITY_2"], r["RECORDS_1"], r["RECORDS_2"]) for r in corrected.listing_links(records).collect()}
     assert got == {("OAK CAFE", "OAK CAFFE", 50, 1), ("OAK CAFE", "OAK CAFE", 50, 50)}
+
+
+def test_catalog_needs_only_the_listings_of_a_master(spark):
+    master = spark.createDataFrame([(1, "OAK CAFE", "1 ELM ROAD", "TOWN", "01234", [1]), (2, "OAK CAFE", "9 ELM ROAD", "TOWN", "01234", [2])],
+                                   "ID long, ENTITY string, ADDRESS string, CITY string, ZIPCODE string, SOURCES array<int>")
+    listings = spark.createDataFrame([(1, "OAK CAFE", "1 ELM ROAD"), (1, "OAK CAFES", "1 ELM ROAD"), (2, "OAK CAFE", "9 ELM ROAD")],
+                                     "ID long, ENTITY string, ADDRESS string")
+    got = {r["ID"]: (r["NAMES"], r["ADDRESSES"], r["BRANCHES"], r["NEIGHBOURS"]) for r in exports.master_catalog(master, listings).collect()}
+    assert got == {1: (["OAK CAFE", "OAK CAFES"], ["1 ELM ROAD"], 1, 0), 2: (["OAK CAFE"], ["9 ELM ROAD"], 1, 0)}
