@@ -64,6 +64,8 @@ def test_chained_merges_show_the_names_least_alike(spark):
             want.add((i, a, b, score, len(own), counts[i]))
     got = refinement.chained_merges(master, lineage, spark.createDataFrame(records, RECORDS))
     assert set(map(tuple, got.collect())) == want and want
+    listings = spark.createDataFrame([(owner[r[1]], r[2]) for r in records], "ID long, ENTITY string")
+    assert set(map(tuple, refinement.doubtful_businesses(master, listings).collect())) == want
 
 
 def test_interchangeable_words_equal_comparing_all_values(spark):
