@@ -1,5 +1,7 @@
 """Cleaning rules on hand-made values (made up for the test), baseline and corrected profiles."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,11 @@ def test_corrected_text_is_worked_out_once(spark):
     rows = spark.createDataFrame([(" Caf\u00e9-Bar ",)], "v string").select(X.corrected_text(F.col("v")).alias("v"))
     assert rows.first()["v"] == "CAFE BAR"
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
+
+
+def test_generated_code_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, 1, "Oak Cafe Inc", "1 Main St", "Town", "01234")], "FILE_NAME int, ROW_NO long, ENTITY string, "
+                          "ADDRESS string, CITY string, ZIPCODE string").write.parquet(str(tmp_path / "rows"))
+    C.clean_corrected(spark.read.parquet(str(tmp_path / "rows"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM never compiles a longer method
